@@ -69,9 +69,10 @@ def key_versions(versions: DataFrame, key: str, start: dt.date, sk: str = "clien
 
 
 def rekey_versions(new: DataFrame, old: DataFrame, key: str, tracked: Sequence[str],
-                   sk: str = "cliente_sk", **kw) -> DataFrame:
+                   sk: str = "cliente_sk", all_old: DataFrame | None = None, **kw) -> DataFrame:
     """Give ``new`` versions the keys of identical ``old`` versions (same key,
-    fecha_ini and values); the rest get fresh keys above the old maximum."""
+    fecha_ini and values); the rest get fresh keys above the greatest key of
+    ``all_old`` (default ``old``)."""
     tracked = list(tracked)
     o = old.select(key, "fecha_ini", *[F.col(c).alias(f"_o_{c}") for c in tracked], F.col(sk).alias("_old_sk"))
     cond = [key, "fecha_ini"]
@@ -79,7 +80,7 @@ def rekey_versions(new: DataFrame, old: DataFrame, key: str, tracked: Sequence[s
     same = _same(tracked, [F.col(f"_o_{c}") for c in tracked])
     j = j.withColumn("_old_sk", F.when(same, F.col("_old_sk")))
     keep = j.where(F.col("_old_sk").isNotNull()).withColumn(sk, F.col("_old_sk"))
-    top = old.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_top"))
+    top = (all_old if all_old is not None else old).agg(F.coalesce(F.max(sk), F.lit(0)).alias("_top"))
     fresh = count_smaller(j.where(F.col("_old_sk").isNull()), [key, "fecha_ini"], "_s", **kw) \
         .crossJoin(top).withColumn(sk, (F.col("_top") + 1 + F.col("_s")).cast("bigint")).drop("_s", "_top")
     cols = [c for c in new.columns] + [sk]
