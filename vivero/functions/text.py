@@ -22,9 +22,15 @@ BLANK = r"(?U)^\s*$"
 NON_ASCII = r"[^\x00-\x7F]"
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: v if v is None else unicodedata.normalize("NFC", v))
+def _nfc_udf():
+    # Built in a closure so that executors receive the function itself and
+    # need no import of this package.
+    def compose(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: v if v is None else unicodedata.normalize("NFC", v))
+    return F.pandas_udf(compose, T.StringType())
+
+
+_nfc = _nfc_udf()
 
 
 def _col(c: Column | str) -> Column:
