@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from vivero.functions.text import clean_text, norm_code
 from vivero.sources.schemas import MONEY
+from vivero.functions.sql_text import clean_sql, code_sql, limit_sql
 
 
 def credit_limit(c: str = "limite_credito"):
@@ -46,3 +47,16 @@ def clean_products(producto: DataFrame) -> DataFrame:
 def clean_categories(categoria: DataFrame) -> DataFrame:
     return categoria.select(clean_text("categoria").alias("categoria"),
                             clean_text("descripcion_texto").alias("descripcion"))
+
+
+# Reference SQL (DuckDB) for the cleaned records; tests compare with it.
+
+CLEAN_CUSTOMER_RECORDS_SQL = "SELECT codigo_cliente, " + ", ".join(
+    f"{clean_sql(c)} AS {c}" for c in (
+        "nombre_cliente", "nombre_contacto", "apellido_contacto", "telefono", "email",
+        "linea_direccion1", "linea_direccion2", "ciudad", "region", "pais", "codigo_postal")
+) + f", {limit_sql('limite_credito')} AS limite_credito, fecha_alta FROM cliente"
+
+CLEAN_PRODUCT_RECORDS_SQL = f"SELECT {code_sql('codigo_producto')} AS codigo_producto, " + ", ".join(
+    f"{clean_sql(c)} AS {c}" for c in ("nombre", "categoria", "dimensiones", "proveedor", "descripcion")
+) + ", cantidad_en_stock, precio_venta, precio_proveedor FROM producto"

@@ -11,6 +11,7 @@ from vivero.functions.calendar import date_parts
 from vivero.operators.keys import assign_surrogate_keys
 from vivero.operators.skew import broadcast_if_small
 from vivero.plans.cleaning import clean_categories, clean_customers, clean_products
+from vivero.functions.sql_text import key_sql
 
 HISTORY_START = dt.date(1900, 1, 1)
 
@@ -71,3 +72,19 @@ def dim_tiempo_dense(pedido: DataFrame, pago: DataFrame) -> DataFrame:
     days = span.where("lo IS NOT NULL").select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("fecha"))
     return calendar_rows(days)
+
+
+# Reference SQL (DuckDB) for the calendar dimensions; tests compare with it.
+
+_CALENDAR_COLUMNS_SQL = f"""{key_sql('fecha')} AS tiempo_sk, fecha, CAST(year(fecha) AS INTEGER) AS anio,
+  CAST(quarter(fecha) AS INTEGER) AS trimestre, CAST(month(fecha) AS INTEGER) AS mes,
+  CAST(day(fecha) AS INTEGER) AS dia"""
+
+EVENT_DATES_SQL = """SELECT fecha_pedido AS fecha FROM pedido WHERE fecha_pedido IS NOT NULL
+UNION SELECT fecha_pago FROM pago WHERE fecha_pago IS NOT NULL"""
+
+DIM_TIEMPO_SQL = f"SELECT {_CALENDAR_COLUMNS_SQL} FROM ({EVENT_DATES_SQL})"
+
+DIM_TIEMPO_DENSE_SQL = f"""SELECT {_CALENDAR_COLUMNS_SQL}
+FROM (SELECT CAST(unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY)) AS DATE) AS fecha
+      FROM ({EVENT_DATES_SQL}))"""

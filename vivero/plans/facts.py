@@ -22,6 +22,7 @@ from vivero.operators.latest import earliest_by, latest_by
 from vivero.operators.skew import hot_keys, salted_join
 from vivero.plans import dimensions
 from vivero.sources.extracts import Source
+from vivero.functions.sql_text import clean_sql, code_sql, key_sql, limit_sql
 
 LINE_SEED = ["codigo_pedido", "numero_linea"]
 
@@ -147,3 +148,64 @@ class SalesModel:
                         F.year("fecha_pago").cast("int").alias("anio"),
                         date_key("fecha_pago").alias("tiempo_sk"),
                         "cliente_sk", "num_pagos", "total")
+
+
+# Reference SQL (DuckDB) stating what the facts and their building blocks
+# return; tests compare the Spark plans with it.
+
+LATEST_ORDERS_SQL = """SELECT * FROM pedido
+QUALIFY row_number() OVER (PARTITION BY codigo_pedido ORDER BY actualizado DESC) = 1"""
+
+SALES_LINES_SQL = f"""SELECT d.codigo_pedido, d.numero_linea, {code_sql('d.codigo_producto')} AS codigo_producto,
+  d.cantidad, d.precio_unidad, CAST(d.cantidad * d.precio_unidad AS DECIMAL(18,2)) AS total_linea,
+  o.codigo_cliente, o.fecha_pedido, o.estado, CAST(year(o.fecha_pedido) AS INTEGER) AS anio
+FROM detalle_pedido d LEFT JOIN ({LATEST_ORDERS_SQL}) o USING (codigo_pedido)"""
+
+DIM_CATEGORIA_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY categoria) AS BIGINT) AS categoria_sk,
+  categoria, descripcion
+FROM (SELECT {clean_sql('categoria')} AS categoria, {clean_sql('descripcion_texto')} AS descripcion
+      FROM categoria)"""
+
+DIM_PRODUCTO_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY p.codigo_producto) AS BIGINT) AS producto_sk,
+  p.codigo_producto, p.nombre, p.proveedor, p.precio_venta, c.categoria, c.categoria_sk
+FROM (SELECT {code_sql('codigo_producto')} AS codigo_producto, {clean_sql('nombre')} AS nombre,
+             {clean_sql('proveedor')} AS proveedor, precio_venta, lower({clean_sql('categoria')}) AS _cat
+      FROM producto) p
+LEFT JOIN ({DIM_CATEGORIA_SQL}) c ON p._cat = lower(c.categoria)"""
+
+DIM_CLIENTE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY codigo_cliente) AS BIGINT) AS cliente_sk,
+  codigo_cliente, {clean_sql('nombre_cliente')} AS nombre_cliente, {clean_sql('ciudad')} AS ciudad,
+  {clean_sql('pais')} AS pais, {limit_sql('limite_credito')} AS limite_credito, true AS vigente,
+  DATE '1900-01-01' AS fecha_ini, CAST(NULL AS DATE) AS fecha_fin
+FROM cliente"""
+
+FACT_VENTAS_SQL = f"""SELECT l.codigo_pedido, l.numero_linea, l.codigo_producto, l.cantidad, l.precio_unidad,
+  l.total_linea, l.codigo_cliente, l.fecha_pedido, l.anio, {key_sql('l.fecha_pedido')} AS tiempo_sk,
+  c.cliente_sk, p.producto_sk, p.categoria_sk
+FROM ({SALES_LINES_SQL}) l
+LEFT JOIN ({DIM_PRODUCTO_SQL}) p ON p.codigo_producto = l.codigo_producto
+LEFT JOIN ({DIM_CLIENTE_SQL}) c ON c.codigo_cliente = l.codigo_cliente"""
+
+PAYMENTS_SQL = """SELECT * FROM pago
+QUALIFY row_number() OVER (PARTITION BY id_transaccion ORDER BY recibido) = 1"""
+
+FACT_PAGOS_SQL = f"""SELECT p.id_transaccion, p.codigo_cliente, p.fecha_pago, p.total, p.recibido,
+  CAST(year(p.fecha_pago) AS INTEGER) AS anio, {key_sql('p.fecha_pago')} AS tiempo_sk, c.cliente_sk
+FROM ({PAYMENTS_SQL}) p LEFT JOIN ({DIM_CLIENTE_SQL}) c ON c.codigo_cliente = p.codigo_cliente"""
+
+FACT_PAGOS_DAILY_SQL = f"""SELECT p.codigo_cliente, p.fecha_pago, CAST(year(p.fecha_pago) AS INTEGER) AS anio,
+  {key_sql('p.fecha_pago')} AS tiempo_sk, any_value(c.cliente_sk) AS cliente_sk, count(*) AS num_pagos,
+  CAST(sum(p.total) AS DECIMAL(38,2)) AS total
+FROM ({PAYMENTS_SQL}) p LEFT JOIN ({DIM_CLIENTE_SQL}) c ON c.codigo_cliente = p.codigo_cliente
+GROUP BY p.codigo_cliente, p.fecha_pago"""
+
+JOIN_LINES_TO_ORDERS_SQL = f"""SELECT d.codigo_pedido, d.numero_linea, d.codigo_producto, d.cantidad,
+  d.precio_unidad, o.codigo_cliente, o.fecha_pedido, o.estado
+FROM detalle_pedido d LEFT JOIN ({LATEST_ORDERS_SQL}) o USING (codigo_pedido)"""
+
+RESOLVE_PRODUCT_KEYS_SQL = f"""SELECT d.codigo_pedido, d.numero_linea, d.codigo_producto,
+  p.codigo_producto AS matched_codigo, p.producto_sk
+FROM detalle_pedido d LEFT JOIN ({DIM_PRODUCTO_SQL}) p ON p.codigo_producto = {code_sql('d.codigo_producto')}"""
+
+NUMBER_CUSTOMERS_SQL = """SELECT codigo_cliente,
+  CAST(row_number() OVER (ORDER BY codigo_cliente) AS BIGINT) AS cliente_sk FROM cliente"""
