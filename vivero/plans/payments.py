@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vivero.functions.money import money_sum, money_sum0, ratio
 from vivero.functions.text import clean_text, clean_upper
-from vivero.plans.facts import SalesModel
+from vivero.functions.sql_text import clean_sql
+from vivero.plans.facts import PAYMENTS_SQL, SALES_LINES_SQL, SalesModel
 from vivero.sources.schemas import SUM_MONEY
 
 
@@ -68,3 +69,36 @@ def sales_vs_payments(m: SalesModel) -> DataFrame:
     p = F.coalesce("pagos", zero)
     return j.select("codigo_cliente", v.alias("ventas"), p.alias("pagos"),
                     (v - p).cast(SUM_MONEY).alias("diferencia"))
+
+
+# Reference SQL (DuckDB) stating what each analysis returns.
+_PAYMENTS = f"({PAYMENTS_SQL})"
+
+PAYMENTS_BY_TIME_ROLLUP_SQL = f"""SELECT CAST(a AS INTEGER) AS anio, CAST(t AS INTEGER) AS trimestre,
+  CAST(m AS INTEGER) AS mes, CAST(grouping(a) + grouping(t) + grouping(m) AS INTEGER) AS nivel,
+  count(*) AS num_pagos, CAST(sum(total) AS DECIMAL(38,2)) AS pagos
+FROM (SELECT year(fecha_pago) a, quarter(fecha_pago) t, month(fecha_pago) m, total FROM {_PAYMENTS})
+GROUP BY ROLLUP (a, t, m)"""
+
+PAYMENTS_BY_CUSTOMER_SQL = f"""SELECT p.codigo_cliente, any_value({clean_sql('c.nombre_cliente')}) AS nombre_cliente,
+  count(*) AS num_pagos, CAST(sum(p.total) AS DECIMAL(38,2)) AS pagos,
+  CAST(coalesce(sum(p.total) FILTER (WHERE p.total < 0), 0) AS DECIMAL(38,2)) AS reembolsos,
+  min(p.fecha_pago) AS primer_pago, max(p.fecha_pago) AS ultimo_pago
+FROM {_PAYMENTS} p LEFT JOIN cliente c ON c.codigo_cliente = p.codigo_cliente
+GROUP BY p.codigo_cliente"""
+
+PAYMENT_METHOD_MIX_SQL = f"""SELECT anio, forma_pago, num_pagos, pagos,
+  CAST(num_pagos AS DOUBLE) / CAST(sum(num_pagos) OVER (PARTITION BY anio) AS DOUBLE) AS cuota
+FROM (SELECT CAST(year(fecha_pago) AS INTEGER) AS anio, upper({clean_sql('forma_pago')}) AS forma_pago,
+             count(*) AS num_pagos, CAST(sum(total) AS DECIMAL(38,2)) AS pagos
+      FROM {_PAYMENTS} GROUP BY 1, 2)"""
+
+SALES_VS_PAYMENTS_SQL = f"""WITH v AS (SELECT codigo_cliente, sum(total_linea) AS ventas FROM ({SALES_LINES_SQL})
+           WHERE codigo_cliente IS NOT NULL GROUP BY 1),
+p AS (SELECT codigo_cliente, sum(total) AS pagos FROM {_PAYMENTS} WHERE codigo_cliente IS NOT NULL GROUP BY 1),
+k AS (SELECT codigo_cliente FROM cliente WHERE codigo_cliente IS NOT NULL
+      UNION SELECT codigo_cliente FROM v UNION SELECT codigo_cliente FROM p)
+SELECT k.codigo_cliente, CAST(coalesce(v.ventas, 0) AS DECIMAL(38,2)) AS ventas,
+  CAST(coalesce(p.pagos, 0) AS DECIMAL(38,2)) AS pagos,
+  CAST(coalesce(v.ventas, 0) - coalesce(p.pagos, 0) AS DECIMAL(38,2)) AS diferencia
+FROM k LEFT JOIN v USING (codigo_cliente) LEFT JOIN p USING (codigo_cliente)"""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from vivero.functions.money import line_total, money_sum, money_sum0, ratio
 from vivero.functions.text import clean_text, clean_upper, norm_code, strip_space
-from vivero.plans.facts import SalesModel
+from vivero.functions.sql_text import clean_sql, code_sql, trim_sql
+from vivero.plans.facts import DIM_PRODUCTO_SQL, LATEST_ORDERS_SQL, SALES_LINES_SQL, SalesModel
 
 
 def sales_measures(lines_col: str | None = None) -> list[Column]:
@@ -216,3 +217,109 @@ def discount_report(m: SalesModel) -> DataFrame:
         (F.sum(F.when(disc, rate * F.col("_valid"))) / F.sum(F.when(disc, F.col("_valid")))).alias("descuento_medio"))
     return out.where(F.col("lineas") > 0).select(
         "codigo_producto", "lineas", "lineas_total", "descuento", "descuento_medio")
+
+
+# Reference SQL (DuckDB) stating what each analysis returns; tests compare
+# the Spark plans with it.
+_LINES = f"({SALES_LINES_SQL})"
+_PRODUCTS = f"({DIM_PRODUCTO_SQL})"
+_SALES = """count(*) AS lineas, CAST(sum(cantidad) AS BIGINT) AS unidades,
+  CAST(sum(total_linea) AS DECIMAL(38,2)) AS ventas"""
+
+SALES_BY_TIME_ROLLUP_SQL = f"""SELECT CAST(a AS INTEGER) AS anio, CAST(t AS INTEGER) AS trimestre,
+  CAST(m AS INTEGER) AS mes, CAST(d AS INTEGER) AS dia,
+  CAST(grouping(a) + grouping(t) + grouping(m) + grouping(d) AS INTEGER) AS nivel, {_SALES}
+FROM (SELECT year(fecha_pedido) a, quarter(fecha_pedido) t, month(fecha_pedido) m, day(fecha_pedido) d,
+             cantidad, total_linea FROM {_LINES})
+GROUP BY ROLLUP (a, t, m, d)"""
+
+SALES_BY_CATEGORY_QUARTER_SQL = f"""SELECT l.anio, CAST(quarter(l.fecha_pedido) AS INTEGER) AS trimestre,
+  p.categoria, {_SALES}
+FROM {_LINES} l LEFT JOIN {_PRODUCTS} p USING (codigo_producto)
+GROUP BY 1, 2, 3"""
+
+SALES_BY_PRODUCT_SQL = f"""SELECT l.codigo_producto, any_value(p.nombre) AS nombre,
+  any_value(p.categoria) AS categoria, {_SALES}, count(DISTINCT l.codigo_pedido) AS pedidos
+FROM {_LINES} l LEFT JOIN {_PRODUCTS} p USING (codigo_producto)
+GROUP BY l.codigo_producto"""
+
+SALES_BY_SUPPLIER_SQL = f"""SELECT lower(p.proveedor) AS proveedor, count(DISTINCT p.codigo_producto) AS productos,
+  {_SALES}
+FROM {_LINES} l LEFT JOIN {_PRODUCTS} p USING (codigo_producto)
+GROUP BY 1"""
+
+SALES_BY_CUSTOMER_SQL = f"""SELECT l.codigo_cliente, any_value({clean_sql('c.nombre_cliente')}) AS nombre_cliente,
+  count(DISTINCT l.codigo_pedido) AS pedidos, {_SALES}
+FROM {_LINES} l LEFT JOIN cliente c ON c.codigo_cliente = l.codigo_cliente
+GROUP BY l.codigo_cliente"""
+
+SALES_BY_GEOGRAPHY_ROLLUP_SQL = f"""SELECT pais, ciudad, CAST(grouping(pais) + grouping(ciudad) AS INTEGER) AS nivel,
+  {_SALES}
+FROM (SELECT upper({clean_sql('c.pais')}) AS pais, upper({clean_sql('c.ciudad')}) AS ciudad, l.cantidad,
+             l.total_linea
+      FROM {_LINES} l LEFT JOIN cliente c ON c.codigo_cliente = l.codigo_cliente)
+GROUP BY ROLLUP (pais, ciudad)"""
+
+CATEGORY_MIX_BY_COUNTRY_SQL = f"""SELECT anio, pais, categoria, ventas,
+  CASE WHEN sum(ventas) OVER (PARTITION BY anio, pais) <> 0
+       THEN CAST(ventas AS DOUBLE) / CAST(sum(ventas) OVER (PARTITION BY anio, pais) AS DOUBLE) END AS cuota
+FROM (SELECT l.anio, upper({clean_sql('c.pais')}) AS pais, p.categoria,
+             CAST(sum(l.total_linea) AS DECIMAL(38,2)) AS ventas
+      FROM {_LINES} l LEFT JOIN {_PRODUCTS} p USING (codigo_producto)
+      LEFT JOIN cliente c ON c.codigo_cliente = l.codigo_cliente
+      GROUP BY 1, 2, 3)"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""SELECT anio, categoria, CAST(puesto AS INTEGER) AS puesto, codigo_producto,
+  ventas, unidades
+FROM (SELECT *, row_number() OVER (PARTITION BY anio, categoria
+                                   ORDER BY ventas DESC NULLS LAST, codigo_producto) AS puesto
+      FROM (SELECT l.anio, p.categoria, l.codigo_producto, CAST(sum(l.total_linea) AS DECIMAL(38,2)) AS ventas,
+                   CAST(sum(l.cantidad) AS BIGINT) AS unidades
+            FROM {_LINES} l JOIN {_PRODUCTS} p USING (codigo_producto)
+            WHERE p.categoria IS NOT NULL AND l.anio IS NOT NULL
+            GROUP BY 1, 2, 3))
+WHERE puesto <= 5"""
+
+TOP_CUSTOMERS_BY_SALES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY ventas DESC NULLS LAST, codigo_cliente) AS INTEGER)
+    AS puesto, codigo_cliente, nombre_cliente, ventas,
+  CAST(ventas AS DOUBLE) / CAST((SELECT sum(total_linea) FROM {_LINES}) AS DOUBLE) AS cuota
+FROM (SELECT l.codigo_cliente, any_value({clean_sql('c.nombre_cliente')}) AS nombre_cliente,
+             CAST(sum(l.total_linea) AS DECIMAL(38,2)) AS ventas
+      FROM {_LINES} l JOIN cliente c ON c.codigo_cliente = l.codigo_cliente
+      GROUP BY l.codigo_cliente)
+ORDER BY ventas DESC NULLS LAST, codigo_cliente LIMIT 20"""
+
+MONTHLY_SALES_GROWTH_SQL = f"""WITH m AS (
+  SELECT anio, CAST(month(fecha_pedido) AS INTEGER) AS mes, anio * 12 + month(fecha_pedido) - 1 AS k,
+         CAST(sum(total_linea) AS DECIMAL(38,2)) AS ventas
+  FROM {_LINES} WHERE fecha_pedido IS NOT NULL GROUP BY 1, 2, 3)
+SELECT m.anio, m.mes, m.ventas, p.ventas AS ventas_mes_anterior, y.ventas AS ventas_anio_anterior,
+  CASE WHEN p.ventas <> 0 THEN CAST(m.ventas - p.ventas AS DOUBLE) / CAST(p.ventas AS DOUBLE) END
+    AS crecimiento_mensual,
+  CASE WHEN y.ventas <> 0 THEN CAST(m.ventas - y.ventas AS DOUBLE) / CAST(y.ventas AS DOUBLE) END
+    AS crecimiento_interanual
+FROM m LEFT JOIN m p ON p.k = m.k - 1 LEFT JOIN m y ON y.k = m.k - 12"""
+
+ORDER_STATUS_SUMMARY_SQL = f"""SELECT CAST(year(o.fecha_pedido) AS INTEGER) AS anio, upper({trim_sql('o.estado')}) AS estado,
+  count(*) AS pedidos, count(*) FILTER (WHERE d.n IS NULL) AS sin_lineas,
+  CAST(coalesce(sum(d.v), 0) AS DECIMAL(38,2)) AS ventas
+FROM ({LATEST_ORDERS_SQL}) o
+LEFT JOIN (SELECT codigo_pedido, count(*) AS n, sum(cantidad * precio_unidad) AS v
+           FROM detalle_pedido GROUP BY 1) d USING (codigo_pedido)
+GROUP BY 1, 2"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """SELECT CAST(coalesce(d.n, 0) AS INTEGER) AS lineas, count(*) AS pedidos,
+  avg(CAST(coalesce(d.v, 0) AS DOUBLE)) AS importe_medio
+FROM (SELECT DISTINCT codigo_pedido FROM pedido) o
+LEFT JOIN (SELECT codigo_pedido, count(*) AS n, coalesce(sum(cantidad * precio_unidad), 0) AS v
+           FROM detalle_pedido GROUP BY 1) d USING (codigo_pedido)
+GROUP BY 1"""
+
+DISCOUNT_REPORT_SQL = f"""SELECT c AS codigo_producto, count(*) FILTER (WHERE disc) AS lineas, count(*) AS lineas_total,
+  CAST(sum((pv - pu) * cantidad) FILTER (WHERE disc) AS DECIMAL(38,2)) AS descuento,
+  avg(1 - CAST(pu AS DOUBLE) / CAST(pv AS DOUBLE)) FILTER (WHERE disc) AS descuento_medio
+FROM (SELECT d.c, d.cantidad, d.pu, p.pv,
+             coalesce(d.pu IS NOT NULL AND d.cantidad IS NOT NULL AND p.pv > 0 AND p.pv > d.pu, false) AS disc
+      FROM (SELECT {code_sql('codigo_producto')} AS c, cantidad, precio_unidad AS pu FROM detalle_pedido) d
+      JOIN (SELECT {code_sql('codigo_producto')} AS c, precio_venta AS pv FROM producto) p USING (c))
+GROUP BY c HAVING count(*) FILTER (WHERE disc) > 0"""
