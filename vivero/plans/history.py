@@ -16,7 +16,8 @@ from vivero.functions.text import clean_text
 from vivero.operators.history import as_of, build_versions, key_versions
 from vivero.plans.cleaning import clean_customers, credit_limit
 from vivero.plans.dimensions import HISTORY_START
-from vivero.plans.facts import SalesModel
+from vivero.functions.sql_text import clean_sql, limit_sql
+from vivero.plans.facts import SALES_LINES_SQL, SalesModel
 from vivero.sources.extracts import Source
 
 TRACKED = ["nombre_cliente", "ciudad", "pais", "limite_credito"]
@@ -70,3 +71,46 @@ def sales_by_city_as_of_order(m: SalesModel, history: DataFrame) -> DataFrame:
     return j.groupBy("pais", "ciudad").agg(
         F.sum("_n").cast("bigint").alias("lineas"), money_sum("_v").alias("ventas"),
         money_sum(F.when(same, F.col("_v"))).alias("ventas_ubicacion_actual"))
+
+
+# Reference SQL (DuckDB) for the history and the lookups that use it.
+_TRACKED_SQL = (f"{clean_sql('nombre_cliente')} AS nombre_cliente, {clean_sql('ciudad')} AS ciudad, "
+                f"{clean_sql('pais')} AS pais, {limit_sql('limite_credito')} AS limite_credito")
+
+APPLY_CUSTOMER_CHANGES_SQL = f"""WITH first AS (
+  SELECT codigo_cliente, {_TRACKED_SQL}, DATE '1900-01-01' AS eff, 0 AS src,
+         CAST(NULL AS TIMESTAMP) AS reg, CAST(NULL AS BIGINT) AS idc FROM cliente),
+ch AS (SELECT codigo_cliente, {_TRACKED_SQL}, greatest(fecha_efectiva, DATE '1900-01-01') AS eff, 1 AS src,
+              registrado AS reg, id_cambio AS idc
+       FROM (SELECT DISTINCT * FROM cliente_cambio)
+       WHERE codigo_cliente IN (SELECT codigo_cliente FROM cliente)),
+d AS (SELECT * FROM (SELECT * FROM first UNION ALL SELECT * FROM ch)
+      QUALIFY row_number() OVER (PARTITION BY codigo_cliente, eff ORDER BY src DESC, reg DESC, idc DESC) = 1),
+g AS (SELECT *, lag(nombre_cliente) OVER w AS pn, lag(ciudad) OVER w AS pc, lag(pais) OVER w AS pp,
+             lag(limite_credito) OVER w AS pl, row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY codigo_cliente ORDER BY eff)),
+k AS (SELECT * FROM g WHERE rn = 1 OR nombre_cliente IS DISTINCT FROM pn OR ciudad IS DISTINCT FROM pc
+                         OR pais IS DISTINCT FROM pp OR limite_credito IS DISTINCT FROM pl),
+v AS (SELECT codigo_cliente, nombre_cliente, ciudad, pais, limite_credito, eff AS fecha_ini,
+             lead(eff) OVER (PARTITION BY codigo_cliente ORDER BY eff) AS fecha_fin FROM k)
+SELECT CAST(row_number() OVER (ORDER BY fecha_ini > DATE '1900-01-01', codigo_cliente, fecha_ini) AS BIGINT)
+    AS cliente_sk, codigo_cliente, nombre_cliente, ciudad, pais, limite_credito, fecha_ini, fecha_fin,
+  fecha_fin IS NULL AS vigente
+FROM v"""
+
+_AS_OF_SQL = f"""FROM ({SALES_LINES_SQL}) l
+LEFT JOIN ({APPLY_CUSTOMER_CHANGES_SQL}) h ON h.codigo_cliente = l.codigo_cliente
+  AND h.fecha_ini <= l.fecha_pedido AND (h.fecha_fin IS NULL OR l.fecha_pedido < h.fecha_fin)"""
+
+CUSTOMER_VERSION_AS_OF_SQL = f"""SELECT l.codigo_pedido, l.numero_linea, l.codigo_cliente, l.fecha_pedido,
+  h.fecha_ini AS version_fecha_ini, h.nombre_cliente, h.ciudad, h.pais, h.limite_credito, h.cliente_sk
+{_AS_OF_SQL}"""
+
+SALES_BY_CITY_AS_OF_ORDER_SQL = f"""SELECT upper(h.pais) AS pais, upper(h.ciudad) AS ciudad, count(*) AS lineas,
+  CAST(sum(l.total_linea) AS DECIMAL(38,2)) AS ventas,
+  CAST(sum(l.total_linea) FILTER (WHERE upper(cur.pais) IS NOT DISTINCT FROM upper(h.pais)
+                                    AND upper(cur.ciudad) IS NOT DISTINCT FROM upper(h.ciudad))
+       AS DECIMAL(38,2)) AS ventas_ubicacion_actual
+{_AS_OF_SQL}
+LEFT JOIN (SELECT * FROM ({APPLY_CUSTOMER_CHANGES_SQL}) WHERE vigente) cur ON cur.codigo_cliente = l.codigo_cliente
+GROUP BY 1, 2"""

@@ -26,6 +26,7 @@ from vivero.functions.text import norm_code
 from vivero.operators.latest import earliest_by, latest_by
 from vivero.operators.skew import broadcast_if_small
 from vivero.operators.upsert import LatestTable, RunLog
+from vivero.plans.facts import LATEST_ORDERS_SQL, PAYMENTS_SQL, SALES_LINES_SQL
 from vivero.sources.extracts import Source
 
 SALES_TYPES = {"codigo_pedido": "bigint", "numero_linea": "int", "codigo_producto": "string",
@@ -147,3 +148,10 @@ def cutoffs(df: DataFrame, col: str, parts: int = 4) -> list[dt.datetime]:
                        f"max({col}) AS hi").first()
     points = sorted(set([q for q in (qs.q or []) if q is not None] + ([qs.hi] if qs.hi else [])))
     return points
+
+
+# Reference SQL (DuckDB): after the last run the loads equal full builds.
+INCREMENTAL_SALES_LOAD_SQL = f"SELECT {', '.join(SALES_COLUMNS)} FROM ({SALES_LINES_SQL})"
+INCREMENTAL_PAYMENT_LOAD_SQL = f"SELECT {', '.join(PAYMENT_COLUMNS)} FROM ({PAYMENTS_SQL})"
+UPSERT_CURRENT_ORDERS_SQL = f"""SELECT codigo_pedido, codigo_cliente, fecha_pedido, fecha_esperada, fecha_entrega,
+  estado, comentarios, actualizado FROM ({LATEST_ORDERS_SQL})"""

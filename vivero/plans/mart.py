@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from vivero.functions.money import line_total, money_sum0
 from vivero.operators.report import checks, one_row, raise_on_failure
-from vivero.plans.facts import FACT_PAGOS_COLUMNS, FACT_VENTAS_COLUMNS, SalesModel
+from vivero.plans.dimensions import EVENT_DATES_SQL
+from vivero.plans.facts import (DIM_CATEGORIA_SQL, DIM_CLIENTE_SQL, DIM_PRODUCTO_SQL, FACT_PAGOS_COLUMNS,
+                                FACT_PAGOS_SQL, FACT_VENTAS_COLUMNS, FACT_VENTAS_SQL, PAYMENTS_SQL, SalesModel)
 from vivero.sources.extracts import Source
 from vivero.sources.storage import TableSet
 
@@ -134,3 +136,43 @@ def mart_summary(mart: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the load report and the published mart summary.
+_FV = f"({FACT_VENTAS_SQL})"
+_FP = f"({FACT_PAGOS_SQL})"
+_PAY = f"({PAYMENTS_SQL})"
+
+
+def _check_sql(name: str, expected: str, actual: str) -> str:
+    return (f"SELECT '{name}' AS check_name, CAST(({expected}) AS DECIMAL(38,2)) AS expected, "
+            f"CAST(({actual}) AS DECIMAL(38,2)) AS actual, "
+            f"CAST(({actual}) - ({expected}) AS DECIMAL(38,2)) AS diff, ({actual}) = ({expected}) AS ok")
+
+
+BUILD_STAR_MART_SQL = "\nUNION ALL ".join([
+    _check_sql("lines_count", "SELECT count(*) FROM detalle_pedido", f"SELECT count(*) FROM {_FV}"),
+    _check_sql("units_total", "SELECT coalesce(sum(cantidad), 0) FROM detalle_pedido",
+               f"SELECT coalesce(sum(cantidad), 0) FROM {_FV}"),
+    _check_sql("sales_total", "SELECT coalesce(sum(cantidad * precio_unidad), 0) FROM detalle_pedido",
+               f"SELECT coalesce(sum(total_linea), 0) FROM {_FV}"),
+    _check_sql("payments_count", "SELECT count(DISTINCT id_transaccion) FROM pago", f"SELECT count(*) FROM {_FP}"),
+    _check_sql("payments_total", f"SELECT coalesce(sum(total), 0) FROM {_PAY}",
+               f"SELECT coalesce(sum(total), 0) FROM {_FP}"),
+    _check_sql("customers_count", "SELECT count(*) FROM cliente", f"SELECT count(*) FROM ({DIM_CLIENTE_SQL})"),
+    _check_sql("products_count", "SELECT count(*) FROM producto", f"SELECT count(*) FROM ({DIM_PRODUCTO_SQL})"),
+    _check_sql("categories_count", "SELECT count(*) FROM categoria", f"SELECT count(*) FROM ({DIM_CATEGORIA_SQL})"),
+    _check_sql("unresolved_product_keys", "SELECT 0",
+               f"SELECT count(*) FROM {_FV} WHERE producto_sk IS NULL"),
+    _check_sql("unresolved_customer_keys", "SELECT 0",
+               f"SELECT (SELECT count(*) FROM {_FV} WHERE cliente_sk IS NULL) + "
+               f"(SELECT count(*) FROM {_FP} WHERE cliente_sk IS NULL)"),
+])
+
+REBUILD_MART_AFTER_INTERRUPTION_SQL = f"""SELECT 'dim_categoria' AS table_name, count(*) AS row_count,
+  CAST(NULL AS DECIMAL(38,2)) AS amount_total FROM categoria
+UNION ALL SELECT 'dim_producto', count(*), NULL FROM producto
+UNION ALL SELECT 'dim_cliente', count(*), NULL FROM cliente
+UNION ALL SELECT 'dim_tiempo', count(*), NULL FROM ({EVENT_DATES_SQL})
+UNION ALL SELECT 'fact_ventas', count(*), CAST(sum(cantidad * precio_unidad) AS DECIMAL(38,2)) FROM detalle_pedido
+UNION ALL SELECT 'fact_pagos', count(*), CAST(sum(total) AS DECIMAL(38,2)) FROM {_PAY}"""

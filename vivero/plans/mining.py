@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivero.functions.money import line_total, money_sum
+from vivero.functions.sql_text import code_sql
 from vivero.functions.text import norm_code
 from vivero.operators.sketches import (approx_distinct, heavy_hitters, quantile_buckets,
                                        quantiles_from_buckets)
@@ -150,3 +151,18 @@ def monthly_sales_forecast(m: SalesModel, horizon: int = 12) -> DataFrame:
         F.sum("ventas").cast("double").alias("ventas"))
     return monthly.groupBy("categoria").applyInPandas(forecaster(horizon),
                                                      FORECAST_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the exactly defined pair counts (minimum 20 orders).
+PRODUCT_PAIR_AFFINITY_SQL = f"""WITH k AS (SELECT DISTINCT {code_sql('codigo_producto')} AS c FROM producto),
+i AS (SELECT DISTINCT d.codigo_pedido, {code_sql('d.codigo_producto')} AS c
+      FROM detalle_pedido d JOIN k ON k.c = {code_sql('d.codigo_producto')}),
+n AS (SELECT count(DISTINCT codigo_pedido) AS n FROM i),
+pp AS (SELECT c, count(*) AS pedidos FROM i GROUP BY 1),
+pr AS (SELECT a.c AS ca, b.c AS cb, count(*) AS juntos FROM i a JOIN i b
+       ON a.codigo_pedido = b.codigo_pedido AND a.c < b.c GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT pr.ca AS codigo_a, pr.cb AS codigo_b, pr.juntos, pa.pedidos AS pedidos_a, pb.pedidos AS pedidos_b,
+  CAST(pr.juntos AS DOUBLE) / n.n AS soporte, CAST(pr.juntos AS DOUBLE) / pa.pedidos AS confianza_a_b,
+  CAST(pr.juntos AS DOUBLE) / pb.pedidos AS confianza_b_a,
+  CAST(pr.juntos AS DOUBLE) * n.n / (CAST(pa.pedidos AS DOUBLE) * pb.pedidos) AS lift
+FROM pr JOIN pp pa ON pa.c = pr.ca JOIN pp pb ON pb.c = pr.cb CROSS JOIN n"""

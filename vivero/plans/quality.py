@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from vivero.functions.text import clean_lower, is_blank, norm_code
 from vivero.operators.skew import hot_keys, salted_join
 from vivero.sources.extracts import Source
-from vivero.sources.schemas import EXTRACTS
+from vivero.functions.sql_text import clean_sql, code_sql
+from vivero.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS
 
 LINE_COLS = ["codigo_pedido", "numero_linea", "codigo_producto", "cantidad", "precio_unidad"]
 
@@ -155,3 +156,75 @@ def profile_source_columns(src: Source) -> DataFrame:
         p = profile_table(name, src[name])
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) stating what each report returns.
+REPEATED_ORDER_LINES_SQL = """SELECT codigo_pedido, numero_linea, CAST(sum(n) AS BIGINT) AS copies,
+  count(*) AS variants, count(*) = 1 AS exact_repeat
+FROM (SELECT codigo_pedido, numero_linea, codigo_producto, cantidad, precio_unidad, count(*) AS n
+      FROM detalle_pedido GROUP BY ALL)
+GROUP BY 1, 2 HAVING sum(n) > 1"""
+
+
+def _unmatched_sql(name: str, value: str, table: str, target_value: str, target: str) -> str:
+    return (f"SELECT '{name}' AS reference, CAST(v AS VARCHAR) AS value, count(*) AS rows "
+            f"FROM (SELECT {value} AS v FROM {table}) WHERE v IS NOT NULL "
+            f"AND v NOT IN (SELECT {target_value} FROM {target} WHERE {target_value} IS NOT NULL) GROUP BY v")
+
+
+UNKNOWN_REFERENCES_SQL = "\nUNION ALL ".join([
+    _unmatched_sql("detalle_pedido.codigo_producto", code_sql("codigo_producto"), "detalle_pedido",
+                   code_sql("codigo_producto"), "producto"),
+    _unmatched_sql("detalle_pedido.codigo_pedido", "codigo_pedido", "detalle_pedido", "codigo_pedido", "pedido"),
+    _unmatched_sql("pedido.codigo_cliente", "codigo_cliente", "pedido", "codigo_cliente", "cliente"),
+    _unmatched_sql("pago.codigo_cliente", "codigo_cliente", "pago", "codigo_cliente", "cliente"),
+    _unmatched_sql("cliente_cambio.codigo_cliente", "codigo_cliente", "cliente_cambio", "codigo_cliente", "cliente"),
+    _unmatched_sql("producto.categoria", f"lower({clean_sql('categoria')})", "producto",
+                   f"lower({clean_sql('categoria')})", "categoria"),
+])
+
+
+def _reasons_sql(*rules: tuple[str, str]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+QUARANTINE_INVALID_ROWS_SQL = f"""SELECT table_name, row_ref, reasons FROM (
+  SELECT 'detalle_pedido' AS table_name,
+         CAST(d.codigo_pedido AS VARCHAR) || '/' || CAST(d.numero_linea AS VARCHAR) AS row_ref,
+         {_reasons_sql(("unknown_product", "p.c IS NULL"), ("unknown_order", "o.codigo_pedido IS NULL"),
+                       ("bad_quantity", "d.cantidad IS NULL OR d.cantidad <= 0"),
+                       ("missing_price", "d.precio_unidad IS NULL"))} AS reasons
+  FROM detalle_pedido d
+  LEFT JOIN (SELECT DISTINCT {code_sql('codigo_producto')} AS c FROM producto) p ON p.c = {code_sql('d.codigo_producto')}
+  LEFT JOIN (SELECT DISTINCT codigo_pedido FROM pedido) o ON o.codigo_pedido = d.codigo_pedido
+  UNION ALL
+  SELECT 'pedido', CAST(p.codigo_pedido AS VARCHAR),
+         {_reasons_sql(("unknown_customer", "c.codigo_cliente IS NULL"), ("missing_date", "p.fecha_pedido IS NULL"),
+                       ("delivery_before_order", "p.fecha_entrega < p.fecha_pedido"))}
+  FROM pedido p LEFT JOIN (SELECT DISTINCT codigo_cliente FROM cliente) c ON c.codigo_cliente = p.codigo_cliente
+  UNION ALL
+  SELECT 'pago', p.id_transaccion,
+         {_reasons_sql(("unknown_customer", "c.codigo_cliente IS NULL"), ("missing_date", "p.fecha_pago IS NULL"),
+                       ("missing_total", "p.total IS NULL"))}
+  FROM pago p LEFT JOIN (SELECT DISTINCT codigo_cliente FROM cliente) c ON c.codigo_cliente = p.codigo_cliente)
+WHERE len(reasons) > 0"""
+
+
+def _profile_sql(table: str, f: T.StructField) -> str:
+    c = f.name
+    if isinstance(f.dataType, T.StringType):
+        blanks = f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$'))"
+    else:
+        blanks = "0"
+    if isinstance(f.dataType, T.TimestampNTZType | T.TimestampType):
+        lo, hi = f"strftime(min({c}), '%Y-%m-%d %H:%M:%S.%f')", f"strftime(max({c}), '%Y-%m-%d %H:%M:%S.%f')"
+    else:
+        lo, hi = f"CAST(min({c}) AS VARCHAR)", f"CAST(max({c}) AS VARCHAR)"
+    return (f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({c}) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"count(DISTINCT {c}) AS distinct_values, {lo} AS min_value, {hi} AS max_value FROM {table}")
+
+
+PROFILE_SOURCE_COLUMNS_SQL = "\nUNION ALL ".join(
+    _profile_sql(t, f) for t in EXTRACTS for f in EXTRACT_SCHEMAS[t].fields)

@@ -32,3 +32,8 @@ def stage_extracts(spark: SparkSession, source_dir: str, staging_dir: str,
     # Seven rows of counts: built on the driver, nothing data-sized passes through it.
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     return report, Tables(spark, staged)
+
+
+# Reference SQL (DuckDB): staging copies every row, so both counts equal the source's.
+STAGE_SOURCE_EXTRACTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM {t}" for t in EXTRACTS)
