@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vivero.functions.money import line_total, money_sum, money_sum0, ratio
 from vivero.functions.text import clean_text, clean_upper, norm_code, strip_space
 from vivero.functions.sql_text import clean_sql, code_sql, trim_sql
+from vivero.sources.schemas import SUM_MONEY
 from vivero.plans.facts import DIM_PRODUCTO_SQL, LATEST_ORDERS_SQL, SALES_LINES_SQL, SalesModel
 
 
@@ -191,9 +192,10 @@ def basket_size_distribution(m: SalesModel) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), money_sum0(line_total()).alias("_v"))
     j = orders.join(per_order, "codigo_pedido", "left").select(
         F.coalesce("_n", F.lit(0)).cast("int").alias("lineas"),
-        F.coalesce("_v", F.lit(0)).cast("double").alias("_v"))
+        F.coalesce("_v", F.lit(0).cast(SUM_MONEY)).alias("_v"))
+    # The exact sum of amounts, divided once in double precision at the end.
     return j.groupBy("lineas").agg(F.count(F.lit(1)).alias("pedidos"),
-                                   F.avg("_v").alias("importe_medio"))
+                                   (F.sum("_v").cast("double") / F.count(F.lit(1))).alias("importe_medio"))
 
 
 def discount_report(m: SalesModel) -> DataFrame:
@@ -309,7 +311,7 @@ LEFT JOIN (SELECT codigo_pedido, count(*) AS n, sum(cantidad * precio_unidad) AS
 GROUP BY 1, 2"""
 
 BASKET_SIZE_DISTRIBUTION_SQL = """SELECT CAST(coalesce(d.n, 0) AS INTEGER) AS lineas, count(*) AS pedidos,
-  avg(CAST(coalesce(d.v, 0) AS DOUBLE)) AS importe_medio
+  CAST(avg(coalesce(d.v, 0)) AS DOUBLE) AS importe_medio
 FROM (SELECT DISTINCT codigo_pedido FROM pedido) o
 LEFT JOIN (SELECT codigo_pedido, count(*) AS n, coalesce(sum(cantidad * precio_unidad), 0) AS v
            FROM detalle_pedido GROUP BY 1) d USING (codigo_pedido)

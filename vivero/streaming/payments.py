@@ -42,22 +42,45 @@ def read_payment_intake(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_daily_payment_totals(spark: SparkSession, feed_dir: str, table_dir: str,
                                checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Per payment day: distinct payments and their total.  Each id counts
-    once (streaming de-duplication keeps the ids seen); a late payment
-    updates the day it belongs to, and the update is logged per batch."""
-    stream = read_feed(spark, feed_dir, "pago", files_per_batch).dropDuplicates(["id_transaccion"])
-    daily = stream.groupBy("fecha_pago").agg(
-        F.count(F.lit(1)).alias("num_pagos"), money_sum("total").alias("pagos"))
+    """Per payment day: distinct payments and their total.
+
+    Each micro-batch keeps, per transaction id, its earliest arrival, drops
+    ids already counted (the ids table is the state, one folder per batch),
+    and adds the new payments to the totals of the days they belong to, so a
+    late payment updates its own day.  Updated day rows are logged per batch;
+    the table's view is the newest row per day.
+    """
+    ids_dir, days_dir = f"{table_dir}/ids", f"{table_dir}/days"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        first = earliest_by(batch, "id_transaccion", "recibido", ["fecha_pago", "total"])
+        counted = read_batches(spark, ids_dir, before=batch_id)
+        if counted is not None:
+            first = first.join(counted.select("id_transaccion"), "id_transaccion", "left_anti")
+        write_batch(first.select("id_transaccion", "fecha_pago", "total"), ids_dir, batch_id)
+        new = read_batches(spark, ids_dir).where(F.col("batch_id") == batch_id)
+        inc = new.groupBy("fecha_pago").agg(F.count(F.lit(1)).alias("_n"), money_sum("total").alias("_s"))
+        prev = read_batches(spark, days_dir, before=batch_id)
+        if prev is not None:
+            prev = latest_per_key(prev, ["fecha_pago"]).select(
+                F.col("fecha_pago").alias("_day"), "num_pagos", "pagos")
+            inc = inc.join(prev, inc["fecha_pago"].eqNullSafe(prev["_day"]), "left").drop("_day")
+        else:
+            inc = inc.select("*", F.lit(0).cast("bigint").alias("num_pagos"),
+                             F.lit(None).cast("decimal(38,2)").alias("pagos"))
+        both_null = F.col("_s").isNull() & F.col("pagos").isNull()
+        total = F.when(~both_null, F.coalesce("_s", F.lit(0)) + F.coalesce("pagos", F.lit(0)))
+        write_batch(inc.select("fecha_pago",
+                               (F.col("_n") + F.coalesce("num_pagos", F.lit(0))).cast("bigint").alias("num_pagos"),
+                               total.cast("decimal(38,2)").alias("pagos")), days_dir, batch_id)
 
-    return (daily.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return (read_feed(spark, feed_dir, "pago", files_per_batch).writeStream
+            .foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
 
 
 def read_daily_payment_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, table_dir), ["fecha_pago"]).select(
+    return latest_per_key(read_batches(spark, f"{table_dir}/days"), ["fecha_pago"]).select(
         "fecha_pago", "num_pagos", "pagos")
 
 
