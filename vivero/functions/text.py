@@ -15,10 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing white space of any Unicode kind (tabs included).
-EDGE_SPACE = r"(?U)^\s+|\s+$"
-# A string made only of white space (or empty).
-BLANK = r"(?U)^\s*$"
+# Every character Python's str.isspace() accepts (tabs, line breaks, the
+# no-break and ideographic spaces, ...); all of them lie below U+3001.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 NON_ASCII = r"[^\x00-\x7F]"
 
 
@@ -38,8 +37,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space; inner text is kept."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space; inner text is kept.  A plain
+    character-set trim, cheaper than a regular expression."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def nfc(c: Column | str) -> Column:
@@ -71,4 +71,4 @@ def norm_code(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for strings that are empty or only white space (NULL stays NULL)."""
-    return _col(c).rlike(BLANK)
+    return strip_space(c) == F.lit("")

@@ -36,3 +36,17 @@ def earliest_by(df: DataFrame, keys: str | Sequence[str], order_col: str,
     """One row per key: the row with the smallest non-NULL ``order_col``."""
     keys = [keys] if isinstance(keys, str) else keys
     return _pick(df, keys, order_col, cols, F.min)
+
+
+def latest_values(df: DataFrame, keys: str | Sequence[str], order_col: str,
+                  cols: Sequence[str]) -> DataFrame:
+    """Per key, each column's value on the row with the greatest ``order_col``.
+
+    One ``max_by`` per column: Catalyst drops the columns a query does not
+    use, and fixed-width columns aggregate in a hash aggregate.  Use it where
+    rows of a key with equal ``order_col`` are copies (otherwise values could
+    come from different tied rows); ``latest_by`` is the general form.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in cols],
+                                 F.max(order_col).alias(order_col))

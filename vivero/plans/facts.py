@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vivero.functions.calendar import date_key
 from vivero.functions.money import line_total, money_sum
 from vivero.functions.text import norm_code
-from vivero.operators.latest import earliest_by, latest_by
+from vivero.operators.latest import earliest_by, latest_values
 from vivero.operators.skew import hot_keys, salted_join
 from vivero.plans import dimensions
 from vivero.sources.extracts import Source
@@ -38,9 +38,10 @@ FACT_PAGOS_COLUMNS = [
 
 def latest_orders(pedido: DataFrame,
                   cols: Sequence[str] = ("codigo_cliente", "fecha_pedido", "estado")) -> DataFrame:
-    """Each order's latest version (greatest ``actualizado``)."""
-    return latest_by(pedido.select("codigo_pedido", "actualizado", *cols),
-                     "codigo_pedido", "actualizado", list(cols))
+    """Each order's latest version (greatest ``actualizado``).  Versions of an
+    order with equal ``actualizado`` are copies, so values are taken column
+    by column and unused columns are pruned from the scan."""
+    return latest_values(pedido, "codigo_pedido", "actualizado", list(cols))
 
 
 def join_lines_to_orders(detalle: DataFrame, pedido: DataFrame,

@@ -9,6 +9,8 @@ partial build; a build that stopped part-way is simply rebuilt.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,19 @@ def read_mart_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return df.select(*COLUMNS[name]) if name in COLUMNS else df
 
 
+# Tables written together; each phase needs the tables of the phases before.
+PHASES = (("dim_categoria", "dim_cliente", "dim_tiempo"), ("dim_producto",),
+          ("fact_ventas", "fact_pagos"))
+
+
 def write_mart(m: SalesModel, run_dir: str, stop_after: int | None = None) -> dict[str, str]:
-    """Write the six mart tables under ``run_dir``; returns table -> folder."""
+    """Write the six mart tables under ``run_dir``; returns table -> folder.
+
+    Tables of one phase are written by concurrent Spark jobs.  Each written
+    dimension is read back, so later tables join the stored keys instead of
+    recomputing them.  ``stop_after`` stops the build (by raising
+    ``BuildInterrupted``) once that many tables are written.
+    """
     spark = m.spark
     paths: dict[str, str] = {}
     builders = {
@@ -44,18 +57,23 @@ def write_mart(m: SalesModel, run_dir: str, stop_after: int | None = None) -> di
         "dim_cliente": m.dim_cliente, "dim_tiempo": m.dim_tiempo,
         "fact_ventas": m.fact_ventas, "fact_pagos": m.fact_pagos,
     }
-    for i, name in enumerate(MART_TABLES):
+
+    def write(name: str) -> str:
         path = f"{run_dir}/{name}"
         writer = builders[name]().write.mode("overwrite")
         if name in FACTS:
             writer = writer.partitionBy("anio")
         writer.parquet(path)
-        paths[name] = path
-        if name in DIMENSIONS:
-            # Later tables join the stored dimension, not a recomputation of it.
-            m._memo[name] = spark.read.parquet(path)
-        if stop_after is not None and i + 1 >= stop_after:
-            raise BuildInterrupted(f"stopped after {name}")
+        return path
+
+    for phase in PHASES:
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            for name, path in zip(phase, pool.map(write, phase)):
+                paths[name] = path
+                if name in DIMENSIONS:
+                    m._memo[name] = spark.read.parquet(path)
+        if stop_after is not None and len(paths) >= stop_after:
+            raise BuildInterrupted(f"stopped after {', '.join(paths)}")
     return paths
 
 

@@ -8,6 +8,7 @@ after reading the written table back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +22,19 @@ def stage_extracts(spark: SparkSession, source_dir: str, staging_dir: str,
                    tables: Sequence[str] = EXTRACTS) -> tuple[DataFrame, Tables]:
     """Write every extract to ``staging_dir/<table>`` (replacing earlier
     copies) and return the per-table report and the staged tables."""
-    rows, staged = [], {}
-    for name in tables:
+    def stage(name: str) -> tuple[tuple[str, int, int], DataFrame]:
         df = read_extract(spark, source_dir, name)
         path = f"{staging_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         back = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(path)
-        rows.append((name, df.count(), back.count()))
-        staged[name] = back
+        return (name, df.count(), back.count()), back
+
+    # The copies are independent Spark jobs; submitting them together lets
+    # small tables share the executors instead of waiting in line.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        done = list(pool.map(stage, tables))
+    rows = [r for r, _ in done]
+    staged = {r[0]: back for r, back in done}
     # Seven rows of counts: built on the driver, nothing data-sized passes through it.
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     return report, Tables(spark, staged)
