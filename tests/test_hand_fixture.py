@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from decimal import Decimal
 
 import pytest
@@ -24,7 +26,8 @@ def test_cleaning_trims_composes_and_corrects(model):
     assert rows[3].nombre_cliente == "Jardín Río"
     assert [rows[i].limite_credito for i in (1, 2, 3)] == [Decimal("3000.00"), None, Decimal("0.00")]
     twice = cleaning.clean_customers(cleaning.clean_customers(model.src.cliente))
-    assert sorted(twice.collect()) == sorted(cleaning.clean_customers(model.src.cliente).collect())
+    once = cleaning.clean_customers(model.src.cliente)
+    assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
 
 
 def test_products_match_categories_ignoring_case(model):
@@ -90,7 +93,7 @@ def test_reapplying_the_feed_changes_nothing(model, spark):
     doubled = Tables(spark, {**model.src._tables,
                              "cliente_cambio": model.src.cliente_cambio.union(model.src.cliente_cambio)})
     again = history.apply_customer_changes(doubled)
-    assert sorted(once.collect()) == sorted(again.collect())
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, again.collect()))
 
 
 def test_receivables_pay_oldest_orders_first(model):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 import uuid
 
@@ -56,27 +58,27 @@ def test_interrupted_build_is_not_published_and_restart_is_whole(spark, small_di
     from vivero.sources.storage import TableSet
     assert TableSet(spark, root).version() is None
     _, tables = mart.build_star_mart(src, root, strict=False)
-    first = sorted(mart.mart_summary(mart.published_mart(tables)).collect())
+    first = Counter(map(tuple, mart.mart_summary(mart.published_mart(tables)).collect()))
     _, tables = mart.build_star_mart(src, root, strict=False)
-    assert sorted(mart.mart_summary(mart.published_mart(tables)).collect()) == first
+    assert Counter(map(tuple, mart.mart_summary(mart.published_mart(tables)).collect())) == first
 
 
 def test_incremental_loads_equal_full_build_whatever_the_cutoffs(spark, small_dir):
     src = Source(spark, small_dir)
-    full = sorted(SalesModel(src).lines().select(*incremental.SALES_COLUMNS).collect())
+    full = Counter(map(tuple, SalesModel(src).lines().select(*incremental.SALES_COLUMNS).collect()))
     for parts in (2, 5):
         load = incremental.SalesLoad(spark, new_work_dir(spark, "test-sales"))
         cuts = incremental.cutoffs(src.pedido, "actualizado", parts)
         for cut in cuts:
             load.run(src, cut)
             load.run(src, cut)          # a rerun changes nothing
-        assert sorted(load.fact().collect()) == full
+        assert Counter(map(tuple, load.fact().collect())) == full
     pay = incremental.PaymentLoad(spark, new_work_dir(spark, "test-pay"))
     for cut in incremental.cutoffs(src.pago, "recibido", 3):
         pay.run(src, cut, stop_before_commit=True)
         pay.run(src, cut)
-    want = sorted(SalesModel(src).payments().select(*incremental.PAYMENT_COLUMNS).collect())
-    assert sorted(pay.fact().collect()) == want
+    want = Counter(map(tuple, SalesModel(src).payments().select(*incremental.PAYMENT_COLUMNS).collect()))
+    assert Counter(map(tuple, pay.fact().collect())) == want
 
 
 def test_upserts_ignore_batch_order_and_repeats(spark, small_dir):
@@ -90,7 +92,7 @@ def test_upserts_ignore_batch_order_and_repeats(spark, small_dir):
                         "codigo_pedido", "actualizado", compact_every=2)
         for batch in batches:
             t.merge(batch)
-        results.append(sorted(t.current().collect()))
+        results.append(Counter(map(tuple, t.current().collect())))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == pedido.select("codigo_pedido").distinct().count()
 
