@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     flagged = quality.flag_invalid_rows(src)
     work = new_work_dir(spark, "quarantine")
-    for name in flagged:
-        cols = [f.name for f in EXTRACT_SCHEMAS[name].fields]
-        quality.loadable_rows(flagged, name, cols).write.mode("overwrite").parquet(f"{work}/loadable/{name}")
-    quality.quarantine_rows(flagged).write.mode("overwrite").parquet(f"{work}/quarantine")
+    writes = {f"{work}/loadable/{name}": quality.loadable_rows(
+        flagged, name, [f.name for f in EXTRACT_SCHEMAS[name].fields]) for name in flagged}
+    writes[f"{work}/quarantine"] = quality.quarantine_rows(flagged)
+    # Independent writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(item[0]), writes.items()))
     return spark.read.parquet(f"{work}/quarantine")
 
 

@@ -13,11 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vivero.functions.money import money_sum
 from vivero.operators.latest import earliest_by
+from vivero.operators.skew import broadcast_if_small
 from vivero.streaming.feeds import (latest_per_key, read_batches, read_feed, write_batch)
 
 INTAKE_COLUMNS = ["id_transaccion", "codigo_cliente", "fecha_pago", "total", "recibido"]
 
 
+def _not_seen(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Rows of ``batch`` whose transaction id is in no earlier batch.  The
+    stored ids are first cut down to the ids of this batch (a broadcast of
+    the batch's ids when their number is checked to be small), so the full
+    history of ids is scanned but never shuffled."""
+    if earlier is None:
+        return batch
+    ids = broadcast_if_small(batch.select("id_transaccion"))
+    seen = earlier.select("id_transaccion").join(ids, "id_transaccion", "left_semi")
+    return batch.join(seen, "id_transaccion", "left_anti")
+
+
 def start_payment_intake(spark: SparkSession, feed_dir: str, table_dir: str,
                          checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Append each new transaction id to ``table_dir``; later redeliveries
@@ -26,9 +39,7 @@ def start_payment_intake(spark: SparkSession, feed_dir: str, table_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         first = earliest_by(batch, "id_transaccion", "recibido",
                             ["codigo_cliente", "fecha_pago", "total"]).select(*INTAKE_COLUMNS)
-        earlier = read_batches(spark, table_dir, before=batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("id_transaccion"), "id_transaccion", "left_anti")
+        first = _not_seen(first, read_batches(spark, table_dir, before=batch_id))
         write_batch(first, table_dir, batch_id)
 
     return (read_feed(spark, feed_dir, "pago", files_per_batch).writeStream
@@ -54,9 +65,7 @@ def start_daily_payment_totals(spark: SparkSession, feed_dir: str, table_dir: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         first = earliest_by(batch, "id_transaccion", "recibido", ["fecha_pago", "total"])
-        counted = read_batches(spark, ids_dir, before=batch_id)
-        if counted is not None:
-            first = first.join(counted.select("id_transaccion"), "id_transaccion", "left_anti")
+        first = _not_seen(first, read_batches(spark, ids_dir, before=batch_id))
         write_batch(first.select("id_transaccion", "fecha_pago", "total"), ids_dir, batch_id)
         new = read_batches(spark, ids_dir).where(F.col("batch_id") == batch_id)
         inc = new.groupBy("fecha_pago").agg(F.count(F.lit(1)).alias("_n"), money_sum("total").alias("_s"))
