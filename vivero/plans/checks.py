@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from vivero.functions.money import line_total, money_sum0
 from vivero.operators.report import checks, one_row
-from vivero.plans.dimensions import event_dates
-from vivero.plans.facts import SalesModel, latest_orders
+from vivero.plans.dimensions import DIM_TIEMPO_SQL, EVENT_DATES_SQL, event_dates
+from vivero.plans.facts import (DIM_CATEGORIA_SQL, DIM_CLIENTE_SQL, DIM_PRODUCTO_SQL, FACT_PAGOS_SQL, FACT_VENTAS_SQL,
+                                PAYMENTS_SQL, SALES_LINES_SQL, SalesModel, latest_orders)
 from vivero.sources.extracts import Source
 from vivero.sources.schemas import SUM_MONEY
 
@@ -99,3 +100,64 @@ def check_keys(mart: dict[str, DataFrame]) -> DataFrame:
         ("dup_dim_cliente", "zero", "d_c"), ("dup_dim_producto", "zero", "d_p"),
         ("dup_dim_categoria", "zero", "d_cat"),
     ], "bigint", with_diff=False)
+
+
+# Reference SQL (DuckDB) for the three check reports over a correct build.
+_FV = f"({FACT_VENTAS_SQL})"
+_FP = f"({FACT_PAGOS_SQL})"
+
+
+def _count_check_sql(name: str, expected: str, actual: str) -> str:
+    return (f"SELECT '{name}' AS check_name, ({expected}) AS expected, ({actual}) AS actual, "
+            f"({actual}) - ({expected}) AS diff, ({actual}) = ({expected}) AS ok")
+
+
+CHECK_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    [_count_check_sql(f"staging_{t}", f"SELECT count(*) FROM {t}", f"SELECT count(*) FROM {t}") for t in STAGED] + [
+        _count_check_sql("fact_ventas_rows", "SELECT count(*) FROM detalle_pedido", f"SELECT count(*) FROM {_FV}"),
+        _count_check_sql("fact_pagos_rows", "SELECT count(DISTINCT id_transaccion) FROM pago",
+                         f"SELECT count(*) FROM {_FP}"),
+        _count_check_sql("dim_cliente_rows", "SELECT count(*) FROM cliente",
+                         f"SELECT count(*) FROM ({DIM_CLIENTE_SQL}) WHERE vigente"),
+        _count_check_sql("dim_producto_rows", "SELECT count(*) FROM producto",
+                         f"SELECT count(*) FROM ({DIM_PRODUCTO_SQL})"),
+        _count_check_sql("dim_categoria_rows", "SELECT count(*) FROM categoria",
+                         f"SELECT count(*) FROM ({DIM_CATEGORIA_SQL})"),
+        _count_check_sql("dim_tiempo_rows", f"SELECT count(*) FROM ({EVENT_DATES_SQL})",
+                         f"SELECT count(*) FROM ({DIM_TIEMPO_SQL})"),
+    ])
+
+
+def _money_check_sql(name: str, expected: str, actual: str) -> str:
+    return (f"SELECT '{name}' AS check_name, CAST(({expected}) AS DECIMAL(38,2)) AS expected, "
+            f"CAST(({actual}) AS DECIMAL(38,2)) AS actual, CAST(({actual}) - ({expected}) AS DECIMAL(38,2)) AS diff, "
+            f"({actual}) = ({expected}) AS ok")
+
+
+CHECK_TOTAL_PARITY_SQL = "\nUNION ALL ".join([
+    _money_check_sql("units", "SELECT coalesce(sum(cantidad), 0) FROM detalle_pedido",
+                     f"SELECT coalesce(sum(cantidad), 0) FROM {_FV}"),
+    _money_check_sql("sales", "SELECT coalesce(sum(cantidad * precio_unidad), 0) FROM detalle_pedido",
+                     f"SELECT coalesce(sum(total_linea), 0) FROM {_FV}"),
+    _money_check_sql("payments", f"SELECT coalesce(sum(total), 0) FROM ({PAYMENTS_SQL})",
+                     f"SELECT coalesce(sum(total), 0) FROM {_FP}"),
+    f"""SELECT 'sales_by_year_' || CAST(anio AS VARCHAR) AS check_name, CAST(v AS DECIMAL(38,2)) AS expected,
+  CAST(v AS DECIMAL(38,2)) AS actual, CAST(0 AS DECIMAL(38,2)) AS diff, true AS ok
+FROM (SELECT anio, coalesce(sum(total_linea), 0) AS v FROM ({SALES_LINES_SQL}) WHERE anio IS NOT NULL GROUP BY 1)""",
+])
+
+
+def _key_check_sql(name: str, actual: str) -> str:
+    return f"SELECT '{name}' AS check_name, CAST(0 AS BIGINT) AS expected, ({actual}) AS actual, ({actual}) = 0 AS ok"
+
+
+CHECK_KEYS_SQL = "\nUNION ALL ".join(
+    [_key_check_sql(f"ventas_null_{k}", f"SELECT count(*) FROM {_FV} WHERE {k} IS NULL")
+     for k in ("producto_sk", "cliente_sk", "tiempo_sk", "categoria_sk")]
+    + [_key_check_sql(f"pagos_null_{k}", f"SELECT count(*) FROM {_FP} WHERE {k} IS NULL")
+       for k in ("cliente_sk", "tiempo_sk")]
+    + [_key_check_sql(f"dup_dim_{d}", f"SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT {k}, count(*) AS n "
+                                      f"FROM ({sql}) GROUP BY 1 HAVING count(*) > 1)")
+       for d, k, sql in (("cliente", "codigo_cliente", DIM_CLIENTE_SQL),
+                         ("producto", "codigo_producto", DIM_PRODUCTO_SQL),
+                         ("categoria", "categoria", DIM_CATEGORIA_SQL))])
