@@ -101,3 +101,13 @@ def test_tables_wrapper_reads_given_frames(spark):
     src = hand_fixture(spark)
     assert isinstance(src, Tables)
     assert src.cliente.count() == 3
+
+
+def test_run_etl_publishes_and_strict_run_raises(spark, small_dir):
+    from vivero.jobs.mart import run_etl
+    target = new_work_dir(spark, "test-etl")
+    tables, report = run_etl(spark, small_dir, target, strict=False)
+    assert tables.version() == 1
+    assert {r.check_name for r in report.collect()} >= {"lines_count", "sales_total", "payments_total"}
+    with pytest.raises(CheckFailed):
+        run_etl(spark, small_dir, new_work_dir(spark, "test-etl-strict"), strict=True)

@@ -107,3 +107,50 @@ def test_schema_mismatch_fails(spark, tmp_path):
         .write.parquet(f"{path}/detalle_pedido.parquet")
     with pytest.raises(SchemaMismatch):
         read_extract(spark, path, "detalle_pedido")
+
+
+def test_conform_columns_renames_casts_and_fills(spark):
+    from pyspark.sql import types as T
+    from vivero.operators.conform import conform_columns
+    df = spark.createDataFrame([("7", "2.50", "x"), ("not a number", None, "y")], "a string, b string, c string")
+    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(15, 2)),
+                           T.StructField("missing", T.DateType())])
+    rows = conform_columns(df, {"id": "a", "price": "b"}, target).collect()
+    assert [tuple(r) for r in rows] == [(7, __import__("decimal").Decimal("2.50"), None), (None, None, None)]
+
+
+def test_clean_and_correct_columns(spark):
+    from vivero.plans.cleaning import clean_columns, correct_values
+    df = spark.createDataFrame([(" a\t", -5, None), ("  ", 3, "b")], "s string, n int, t string")
+    cleaned = clean_columns(df)
+    assert [tuple(r) for r in cleaned.collect()] == [("a", -5, None), (None, 3, "b")]
+    fixed = correct_values(cleaned, defaults={"t": "DESCONOCIDO"}, rules={"n": (F.col("n") < 0, 0)})
+    assert [tuple(r) for r in fixed.collect()] == [("a", 0, "DESCONOCIDO"), (None, 3, "b")]
+
+
+def test_lookup_keys_keeps_unmatched_rows(spark):
+    from vivero.operators.skew import lookup_keys
+    fact = spark.createDataFrame([(i, "h" if i % 2 else f"k{i % 5}") for i in range(400)] + [(999, None)],
+                                 "id int, code string")
+    dim = spark.createDataFrame([("h", 1), ("k0", 2), ("k2", 3)], "code string, sk int")
+    got = {r.id: r.sk for r in lookup_keys(fact, dim, "code", "sk", seed_cols=["id"]).collect()}
+    want = {r.id: r.sk for r in fact.join(dim, "code", "left").collect()}
+    assert got == want and len(got) == 401
+
+
+def test_jdbc_extract_round_trip(spark):
+    from vivero.sources.extracts import read_jdbc_extract
+    from vivero.sources.schemas import EXTRACT_SCHEMAS
+    url = "jdbc:derby:memory:vivero_test;create=true"
+    rows = [(i, 1 + i % 3, f"SU-{i:07d}", i % 4 - 1, None if i % 5 == 0 else __import__("decimal").Decimal("2.25"))
+            for i in range(1, 61)]
+    src = spark.createDataFrame(rows, EXTRACT_SCHEMAS["detalle_pedido"])
+    try:
+        src.write.format("jdbc").option("url", url).option("dbtable", "DETALLE").mode("overwrite").save()
+    except Exception as exc:  # the embedded database is optional
+        pytest.skip(f"embedded JDBC database unavailable: {exc}")
+    back = read_jdbc_extract(spark, url, "detalle_pedido", table="DETALLE", partition_column="codigo_pedido",
+                             lower_bound=1, upper_bound=61, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.schema == EXTRACT_SCHEMAS["detalle_pedido"]
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows

@@ -8,9 +8,14 @@ session's checkpoint root and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vivero.functions.text import norm_code
+from vivero.operators.keys import assign_surrogate_keys
+from vivero.operators.skew import salted_join
 from vivero.plans import checks, cleaning
-from vivero.plans.facts import SalesModel
+from vivero.plans.dimensions import dim_tiempo_dense as dense_calendar
+from vivero.plans.facts import SalesModel, join_lines_to_orders as lines_with_orders
 from vivero.plans.mart import (BuildInterrupted, build_star_mart as _build, mart_summary,
                                published_mart)
 from vivero.session import new_work_dir
@@ -64,9 +69,8 @@ def dim_tiempo(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_tiempo_dense(spark: SparkSession, source_dir: str) -> DataFrame:
-    from vivero.plans.dimensions import dim_tiempo_dense as dense
     src = Source(spark, source_dir)
-    return dense(src.pedido, src.pago)
+    return dense_calendar(src.pedido, src.pago)
 
 
 def fact_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,31 +86,26 @@ def fact_pagos_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def number_customers(spark: SparkSession, source_dir: str, start: int = 1) -> DataFrame:
-    from vivero.operators.keys import assign_surrogate_keys
     cliente = Source(spark, source_dir).cliente.select("codigo_cliente")
     return assign_surrogate_keys(cliente, "codigo_cliente", "cliente_sk", start=start) \
         .select("codigo_cliente", "cliente_sk")
 
 
 def resolve_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from vivero.functions.text import norm_code
     m = model(spark, source_dir)
     lines = m.src.detalle_pedido.select(
         "codigo_pedido", "numero_linea", "codigo_producto",
         norm_code("codigo_producto").alias("_code"))
     dp = m.dim_producto().select(F.col("codigo_producto").alias("_code"),
                                  F.col("codigo_producto").alias("matched_codigo"), "producto_sk")
-    from vivero.operators.skew import salted_join
     j = salted_join(lines, dp, "_code", "left", hot=m.hot_products(),
                     seed_cols=["codigo_pedido", "numero_linea"])
     return j.select("codigo_pedido", "numero_linea", "codigo_producto", "matched_codigo", "producto_sk")
 
 
 def join_lines_to_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from vivero.plans.facts import join_lines_to_orders as join
     src = Source(spark, source_dir)
-    return join(src.detalle_pedido, src.pedido).select(
+    return lines_with_orders(src.detalle_pedido, src.pedido).select(
         "codigo_pedido", "numero_linea", "codigo_producto", "cantidad", "precio_unidad",
         "codigo_cliente", "fecha_pedido", "estado")
 
@@ -158,3 +157,14 @@ def rebuild_mart_after_interruption(spark: SparkSession, source_dir: str,
         raise RuntimeError("an interrupted build must not publish anything")
     _, tables = _build(staged, root, strict=False)
     return mart_summary(published_mart(tables))
+
+
+def run_etl(spark: SparkSession, source_dir: str, target_dir: str,
+            strict: bool = True) -> tuple[TableSet, DataFrame]:
+    """The whole load: stage the extracts under ``target_dir/staging``, build
+    the mart from the staged tables into ``target_dir/mart``, validate it and
+    publish it.  A strict run raises (and publishes nothing) when a check
+    fails.  Returns the published table set and the validation report."""
+    _, staged = stage_extracts(spark, source_dir, f"{target_dir.rstrip('/')}/staging")
+    report, tables = _build(staged, f"{target_dir.rstrip('/')}/mart", strict=strict)
+    return tables, report

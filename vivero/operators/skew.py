@@ -82,3 +82,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def lookup_keys(fact: DataFrame, dim: DataFrame, on: str, sk: str | list[str],
+                seed_cols: Sequence[str] | None = None, support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Resolve the natural key ``on`` of every fact row to the dimension's
+    surrogate key(s) ``sk``; unmatched rows keep a NULL key (a left join).
+    Hot natural keys of the fact are salted."""
+    sks = [sk] if isinstance(sk, str) else list(sk)
+    return salted_join(fact, dim.select(on, *sks), on, "left", hot=hot_keys(fact, on, support),
+                       seed_cols=seed_cols)

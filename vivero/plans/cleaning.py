@@ -60,3 +60,29 @@ CLEAN_CUSTOMER_RECORDS_SQL = "SELECT codigo_cliente, " + ", ".join(
 CLEAN_PRODUCT_RECORDS_SQL = f"SELECT {code_sql('codigo_producto')} AS codigo_producto, " + ", ".join(
     f"{clean_sql(c)} AS {c}" for c in ("nombre", "categoria", "dimensiones", "proveedor", "descripcion")
 ) + ", cantidad_en_stock, precio_venta, precio_proveedor FROM producto"
+
+
+def clean_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Clean the given string columns (all string columns by default) with
+    ``clean_text``; other columns pass through unchanged."""
+    names = set(cols) if cols is not None else {
+        f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[clean_text(c).alias(c) if c in names else F.col(c) for c in df.columns])
+
+
+def correct_values(df: DataFrame, defaults: dict | None = None,
+                   rules: dict | None = None) -> DataFrame:
+    """Fill NULLs with ``defaults`` (column -> value) and apply ``rules``
+    (column -> (condition, replacement)): rows where the condition holds get
+    the replacement, others keep their value.  Types are kept."""
+    defaults, rules = defaults or {}, rules or {}
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in rules:
+            cond, repl = rules[f.name]
+            c = F.when(cond, F.lit(repl).cast(f.dataType)).otherwise(c)
+        if f.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType))
+        out.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*out)

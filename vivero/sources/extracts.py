@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vivero.operators.conform import conform_columns
 from vivero.sources.schemas import EXTRACT_SCHEMAS
 
 
@@ -64,3 +65,27 @@ class Tables(Source):
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
         super().__init__(spark, "", verify=False)
         self._tables = dict(tables)
+
+
+def read_jdbc_extract(spark: SparkSession, url: str, name: str, table: str | None = None,
+                      partition_column: str | None = None, lower_bound: int | None = None,
+                      upper_bound: int | None = None, num_partitions: int | None = None,
+                      properties: dict | None = None) -> DataFrame:
+    """Read one extract straight from the order-entry database over JDBC.
+
+    With ``partition_column`` and bounds, Spark opens ``num_partitions``
+    connections, each reading one range of that numeric column.  The rows are
+    conformed to the declared schema (names and types), so the rest of the
+    library sees the same shape as from Parquet.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
+    df = reader.load()
+    lower = {c.lower(): c for c in df.columns}
+    mapping = {f.name: lower[f.name.lower()] for f in EXTRACT_SCHEMAS[name].fields if f.name.lower() in lower}
+    return conform_columns(df, mapping, EXTRACT_SCHEMAS[name])
