@@ -62,6 +62,10 @@ def discount_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.discount_report(model(spark, source_dir))
 
 
+def product_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.product_margin_by_category(model(spark, source_dir))
+
+
 def payments_by_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payments_by_time_rollup(model(spark, source_dir))
 

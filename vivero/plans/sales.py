@@ -221,6 +221,31 @@ def discount_report(m: SalesModel) -> DataFrame:
         "codigo_producto", "lineas", "lineas_total", "descuento", "descuento_medio")
 
 
+def product_margin_by_category(m: SalesModel) -> DataFrame:
+    """Gross margin per year and category: sales against supplier cost.
+
+    ``ventas`` sums every line; ``ventas_con_coste`` only lines whose product
+    has a cost (``precio_proveedor``) and whose amount is known, ``coste`` is
+    their quantity times that cost, ``margen`` the difference and
+    ``margen_pct`` its share of ``ventas_con_coste``.  Lines are summed per
+    year and product before the product join.
+    """
+    per_product = m.lines().groupBy("anio", "codigo_producto").agg(
+        money_sum("total_linea").alias("_v"),
+        F.sum(F.when(F.col("total_linea").isNotNull(), F.col("cantidad"))).cast("bigint").alias("_q"))
+    prods = m.src.producto.select(norm_code("codigo_producto").alias("codigo_producto"), "precio_proveedor")
+    cats = m.dim_producto().select("codigo_producto", "categoria")
+    j = per_product.join(prods, "codigo_producto", "left").join(cats, "codigo_producto", "left")
+    costed = F.col("precio_proveedor").isNotNull() & F.col("_q").isNotNull()
+    cost = (F.col("_q").cast("decimal(20,0)") * F.col("precio_proveedor")).cast(SUM_MONEY)
+    out = j.groupBy("anio", "categoria").agg(
+        money_sum("_v").alias("ventas"),
+        money_sum0(F.when(costed, F.col("_v"))).alias("ventas_con_coste"),
+        money_sum0(F.when(costed, cost)).alias("coste"))
+    margen = (F.col("ventas_con_coste") - F.col("coste")).cast(SUM_MONEY)
+    return out.select("anio", "categoria", "ventas", "ventas_con_coste", "coste", margen.alias("margen"),
+                      ratio(margen, F.col("ventas_con_coste")).alias("margen_pct"))
+
 # Reference SQL (DuckDB) stating what each analysis returns; tests compare
 # the Spark plans with it.
 _LINES = f"({SALES_LINES_SQL})"
@@ -325,3 +350,19 @@ FROM (SELECT d.c, d.cantidad, d.pu, p.pv,
       FROM (SELECT {code_sql('codigo_producto')} AS c, cantidad, precio_unidad AS pu FROM detalle_pedido) d
       JOIN (SELECT {code_sql('codigo_producto')} AS c, precio_venta AS pv FROM producto) p USING (c))
 GROUP BY c HAVING count(*) FILTER (WHERE disc) > 0"""
+
+PRODUCT_MARGIN_BY_CATEGORY_SQL = f"""WITH pp AS (
+  SELECT l.anio, l.codigo_producto, sum(l.total_linea) AS v,
+         sum(l.cantidad) FILTER (WHERE l.total_linea IS NOT NULL) AS q
+  FROM {_LINES} l GROUP BY 1, 2),
+c AS (SELECT {code_sql('codigo_producto')} AS codigo_producto, precio_proveedor FROM producto),
+g AS (SELECT pp.anio, p.categoria, sum(pp.v) AS ventas,
+             coalesce(sum(pp.v) FILTER (WHERE c.precio_proveedor IS NOT NULL AND pp.q IS NOT NULL), 0) AS vc,
+             coalesce(sum(pp.q * c.precio_proveedor)
+                      FILTER (WHERE c.precio_proveedor IS NOT NULL AND pp.q IS NOT NULL), 0) AS coste
+      FROM pp LEFT JOIN c USING (codigo_producto) LEFT JOIN {_PRODUCTS} p USING (codigo_producto)
+      GROUP BY 1, 2)
+SELECT anio, categoria, CAST(ventas AS DECIMAL(38,2)) AS ventas, CAST(vc AS DECIMAL(38,2)) AS ventas_con_coste,
+  CAST(coste AS DECIMAL(38,2)) AS coste, CAST(vc - coste AS DECIMAL(38,2)) AS margen,
+  CASE WHEN vc <> 0 THEN CAST(vc - coste AS DOUBLE) / CAST(vc AS DOUBLE) END AS margen_pct
+FROM g"""
