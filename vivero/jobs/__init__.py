@@ -1 +1 @@
-
+"""Jobs: one function per job, taking ``(spark, source_dir)`` and returning a DataFrame."""

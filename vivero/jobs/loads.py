@@ -16,10 +16,12 @@ from vivero.sources.schemas import EXTRACT_SCHEMAS
 
 
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines delivered more than once: copies and distinct variants per order and line number."""
     return quality.repeated_order_lines(Source(spark, source_dir).detalle_pedido)
 
 
 def unknown_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reference value that points to no row of its target table, with how many rows use it."""
     return quality.unknown_references(Source(spark, source_dir))
 
 
@@ -38,22 +40,27 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of every extract: rows, NULLs, blanks, exact distinct values, smallest and largest value as text."""
     return quality.profile_source_columns(Source(spark, source_dir))
 
 
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer history, written and read back."""
     return written(history.apply_customer_changes(Source(spark, source_dir)), "dim_cliente_historia")
 
 
 def apply_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer history dimension: first versions from the master data, then the change feed applied by effective date."""
     return _history(spark, source_dir)
 
 
 def customer_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the customer version in force on its order date."""
     return history.customer_version_as_of(model(spark, source_dir), _history(spark, source_dir))
 
 
 def sales_by_city_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by the customer's country and city on the order date, against the customer's current location."""
     return history.sales_by_city_as_of_order(model(spark, source_dir), _history(spark, source_dir))
 
 
@@ -78,6 +85,8 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_payment_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs at increasing cut-offs on recibido, one stopped before its commit
+    and redone, one repeated; returns the payments fact they build."""
     src = Source(spark, source_dir)
     load = incremental.PaymentLoad(spark, new_work_dir(spark, "payment-load"))
     plan = _run_plan(src.pago, "recibido")

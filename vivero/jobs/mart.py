@@ -25,6 +25,7 @@ from vivero.sources.storage import TableSet
 
 
 def model(spark: SparkSession, source_dir: str) -> SalesModel:
+    """The star's building blocks over the extracts in ``source_dir``."""
     return SalesModel(Source(spark, source_dir))
 
 
@@ -40,58 +41,71 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
 
 
 def stage_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the seven extracts unchanged into staging tables; one row per table with rows read and rows written."""
     report, _ = stage_extracts(spark, source_dir, new_work_dir(spark, "staging"))
     return report
 
 
 def clean_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer records with trimmed, NFC-composed text, blanks as NULL and negative credit limits set to 0.00."""
     return cleaning.clean_customers(Source(spark, source_dir).cliente)
 
 
 def clean_product_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product records with cleaned text and trimmed, upper-cased codes."""
     return cleaning.clean_products(Source(spark, source_dir).producto)
 
 
 def dim_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category dimension (written and read back): cleaned name, description and surrogate key."""
     return written(model(spark, source_dir).dim_categoria(), "dim_categoria")
 
 
 def dim_producto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension (written and read back): code, name, supplier, list price and category key."""
     return written(model(spark, source_dir).dim_producto(), "dim_producto")
 
 
 def dim_cliente(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension of an initial load (written and read back): one current version per customer."""
     return written(model(spark, source_dir).dim_cliente(), "dim_cliente")
 
 
 def dim_tiempo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension (written and read back) for every order or payment date."""
     return written(model(spark, source_dir).dim_tiempo(), "dim_tiempo")
 
 
 def dim_tiempo_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A gap-free calendar from the first to the last order or payment date."""
     src = Source(spark, source_dir)
     return dense_calendar(src.pedido, src.pago)
 
 
 def fact_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact at order-line grain (written by year and read back)."""
     return written(model(spark, source_dir).fact_ventas(), "fact_ventas", "anio")
 
 
 def fact_pagos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payments fact, one row per transaction from its earliest arrival (written by year and read back)."""
     return written(model(spark, source_dir).fact_pagos(), "fact_pagos", "anio")
 
 
 def fact_pagos_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments summarised per customer and payment day (written by year and read back)."""
     return written(model(spark, source_dir).fact_pagos_daily(), "fact_pagos_daily", "anio")
 
 
 def number_customers(spark: SparkSession, source_dir: str, start: int = 1) -> DataFrame:
+    """Consecutive surrogate keys from ``start`` in ascending customer-code order; NULL or repeated codes fail the job."""
     cliente = Source(spark, source_dir).cliente.select("codigo_cliente")
     return assign_surrogate_keys(cliente, "codigo_cliente", "cliente_sk", start=start) \
         .select("codigo_cliente", "cliente_sk")
 
 
 def resolve_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the product code it matches after normalisation and that product's surrogate key."""
     m = model(spark, source_dir)
     lines = m.src.detalle_pedido.select(
         "codigo_pedido", "numero_linea", "codigo_producto",
@@ -104,6 +118,7 @@ def resolve_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_lines_to_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with the customer, date and status of its order's latest version."""
     src = Source(spark, source_dir)
     return lines_with_orders(src.detalle_pedido, src.pedido).select(
         "codigo_pedido", "numero_linea", "codigo_producto", "cantidad", "precio_unidad",
@@ -113,6 +128,7 @@ def join_lines_to_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- full builds ---------------------------------------------------------------
 
 def _staged_build(spark: SparkSession, source_dir: str, strict: bool = False):
+    """Stage the extracts and build, validate and publish a mart from them."""
     work = new_work_dir(spark, "etl")
     _, staged = stage_extracts(spark, source_dir, f"{work}/staging")
     report, tables = _build(staged, f"{work}/mart", strict=strict)
@@ -120,21 +136,25 @@ def _staged_build(spark: SparkSession, source_dir: str, strict: bool = False):
 
 
 def build_star_mart(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Stage, build, validate and publish the mart; returns the validation report (``strict`` fails the job when a check fails)."""
     _, report, _ = _staged_build(spark, source_dir, strict)
     return report
 
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record counts after a full load: source against staging and staged rows against the mart tables."""
     staged, _, tables = _staged_build(spark, source_dir)
     return checks.check_row_counts(Source(spark, source_dir), staged, published_mart(tables))
 
 
 def check_total_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit, sales and payment totals recomputed from staging against the mart facts, overall and per year."""
     staged, _, tables = _staged_build(spark, source_dir)
     return checks.check_total_parity(staged, published_mart(tables))
 
 
 def check_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with unresolved dimension keys and dimension rows whose natural key repeats."""
     _, _, tables = _staged_build(spark, source_dir)
     return checks.check_keys(published_mart(tables))
 

@@ -1 +1 @@
-
+"""The mart: dimensions, facts, checks and analyses."""

@@ -1 +1 @@
-
+"""Extract schemas, readers, staging and table publishing."""

@@ -1 +1 @@
-
+"""Structured Streaming jobs over the source feeds."""
