@@ -154,3 +154,15 @@ def test_jdbc_extract_round_trip(spark):
     assert back.rdd.getNumPartitions() == 4
     assert back.schema == EXTRACT_SCHEMAS["detalle_pedido"]
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+
+
+def test_rank_by_value_equals_rank_with_a_hot_value(spark):
+    from vivero.operators.keys import rank_by_value
+    rnd = random.Random(21)
+    # A third of the rows share one value.
+    rows = [(i, 7 if i % 3 == 0 else (None if i % 29 == 0 else rnd.randint(0, 300))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v int")
+    got = {r.id: r.s for r in rank_by_value(df, "v", "s", rows_per_range=50).collect()}
+    want = {r.id: r.r for r in df.where("v IS NOT NULL")
+            .withColumn("r", F.rank().over(Window.orderBy("v")) - 1).collect()}
+    assert got == {i: want.get(i) for i in got} and len(got) == 3000

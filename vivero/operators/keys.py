@@ -6,7 +6,8 @@ once and frozen as literals; rows are numbered inside their range (one task per
 range) and each range is shifted by the number of rows in the ranges before it,
 a table with one row per range.  Equal values always fall in the same range,
 so ties are handled exactly, and the result does not depend on partitioning,
-file order or reruns.
+file order or reruns.  Columns where one value may cover a large share of the
+rows are ranked per distinct value instead (``rank_by_value``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vivero.operators.skew import hot_keys, salted_join
+
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 512
 SAMPLE_PER_RANGE = 40
@@ -112,3 +115,28 @@ def assign_surrogate_keys(df: DataFrame, natural_key: str | Sequence[str], sk: s
              .when(F.col("_repeat"), F.raise_error(F.concat(F.lit("repeated natural key "), key_text)))
              .otherwise(F.lit(start) + F.col("_s")).cast("bigint"))
     return numbered.select(value.alias(sk), *df.columns)
+
+
+def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_PER_RANGE,
+                  max_ranges: int = MAX_RANGES, hot_support: float = 0.01) -> DataFrame:
+    """Add ``out`` = number of rows whose ``col`` is strictly smaller (NULL
+    for a NULL value), for columns with many repeated values.
+
+    Rows first collapse to one row per distinct value with its count (a
+    map-side combined aggregation, so a value held by a third of the rows is
+    one row).  The distinct values are ranked range by range with their
+    counts as weights, and the result is joined back on the value, with
+    values holding at least ``hot_support`` of the rows spread over salted
+    sub-keys.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
+    bounds = sample_bounds(counts, [col], rows_per_range, max_ranges)
+    ranged = counts.withColumn("_range", _range_index([F.col(col)], bounds))
+    sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    values = (ranged.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
+              .join(F.broadcast(offsets), "_range")
+              .select(col, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)))
+    return salted_join(df, values, col, "left", hot=hot_keys(df, col, hot_support))
