@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vivero.operators.skew import hot_keys, salted_join
+from vivero.operators.skew import SMALL_ROWS, hot_keys, salted_join
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 512
@@ -125,7 +125,8 @@ def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_
     Rows first collapse to one row per distinct value with its count (a
     map-side combined aggregation, so a value held by a third of the rows is
     one row).  The distinct values are ranked range by range with their
-    counts as weights, and the result is joined back on the value, with
+    counts as weights, and the result is joined back on the value: by
+    broadcast when the distinct values are checked to be few, otherwise with
     values holding at least ``hot_support`` of the rows spread over salted
     sub-keys.
     """
@@ -139,4 +140,7 @@ def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_
     values = (ranged.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
               .join(F.broadcast(offsets), "_range")
               .select(col, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)))
+    if values.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        # Few distinct values (checked): every row finds its rank locally.
+        return df.join(F.broadcast(values), col, "left")
     return salted_join(df, values, col, "left", hot=hot_keys(df, col, hot_support))
