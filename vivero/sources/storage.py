@@ -21,14 +21,6 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = "table_name string, path string, meta string"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 class TableSet:
     """A published set of tables under ``root`` with versioned manifests."""
 
