@@ -101,3 +101,28 @@ def test_receivables_pay_oldest_orders_first(model):
     # Customer 1 owes 28.50 + 14.50 (order 100) and 40.00 (order 101) and paid 43.00.
     assert 100 not in rows
     assert rows[101].pagado == Decimal("0.00") and rows[101].pendiente == Decimal("40.00")
+
+
+def test_snapshot_closes_changed_versions_and_adds_customers(model, spark):
+    from vivero.operators.history import apply_snapshot
+    from vivero.plans.dimensions import HISTORY_START
+    # Histories are stored tables in use; checkpoints cut the lineage the same way.
+    dim = model.dim_cliente().checkpoint()
+    snap_rows = [(1, "Vivero Sol", "Sevilla", "Spain", Decimal("3000.00")),
+                 (2, "Flores Ana", None, "Spain", None),
+                 (4, "Huerto Nuevo", "Bilbao", "Spain", Decimal("500.00"))]
+    snapshot = spark.createDataFrame(
+        snap_rows, "codigo_cliente long, nombre_cliente string, ciudad string, pais string, "
+                   "limite_credito decimal(15,2)")
+    tracked = ["nombre_cliente", "ciudad", "pais", "limite_credito"]
+    after = apply_snapshot(dim, snapshot, "codigo_cliente", tracked, D("2009-01-15"), HISTORY_START).checkpoint()
+    rows = after.collect()
+    assert len(rows) == 5 and sum(r.vigente for r in rows) == 4
+    keys = {(r.codigo_cliente, r.fecha_ini): r.cliente_sk for r in rows}
+    assert keys[(1, D("1900-01-01"))] == 1 and keys[(2, D("1900-01-01"))] == 2
+    assert {keys[(1, D("2009-01-15"))], keys[(4, D("1900-01-01"))]} == {4, 5}
+    again = apply_snapshot(after, snapshot, "codigo_cliente", tracked, D("2009-01-15"), HISTORY_START)
+    assert Counter(map(tuple, again.select(*after.columns).collect())) == Counter(map(tuple, rows))
+    lines = history.customer_version_as_of(model, after)
+    by_order = {r.codigo_pedido: r.cliente_sk for r in lines.collect()}
+    assert by_order[100] == 1 and by_order[101] == keys[(1, D("2009-01-15"))]

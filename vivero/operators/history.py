@@ -99,3 +99,33 @@ def as_of(facts: DataFrame, versions: DataFrame, key: str, date_col: str,
     cond = (F.col("_vi") <= d) & (F.col("_vf").isNull() | (d < F.col("_vf")))
     j = salted_join(facts, v, key, "left", hot=hot, seed_cols=seed_cols, extra=cond)
     return j.withColumnRenamed("_vi", prefix + "fecha_ini").drop("_vf")
+
+
+def apply_snapshot(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str],
+                   effective: dt.date, start: dt.date, sk: str = "cliente_sk") -> DataFrame:
+    """Apply a full snapshot of current values, taking effect on ``effective``.
+
+    Customers whose values differ from the version in force get a new
+    version from ``effective`` (a version that starts that same day is
+    replaced); unchanged customers, and customers missing from the snapshot,
+    are left alone, so applying the same snapshot twice changes nothing.
+    Customers new to the history get a first version from ``start``.  Only
+    the keys present in the snapshot are recomputed; versions that do not
+    change keep their surrogate keys and new versions get fresh ones.
+    """
+    tracked = list(tracked)
+    touched = snapshot.select(key).distinct()
+    old = history.join(touched, key, "left_semi")
+    first = old.where(F.col("fecha_ini") == F.lit(start)).select(key, *tracked)
+    newcomers = snapshot.join(history.select(key).distinct(), key, "left_anti").select(key, *tracked)
+    replayed = old.where(F.col("fecha_ini") > F.lit(start)).select(
+        key, *tracked, F.col("fecha_ini").alias("_eff"), F.lit(0).alias("_order"))
+    arriving = snapshot.join(newcomers.select(key), key, "left_anti").select(
+        key, *tracked, F.lit(effective).alias("_eff"), F.lit(1).alias("_order"))
+    changes = replayed.unionByName(arriving)
+    versions = build_versions(first.unionByName(newcomers), changes, key, tracked, start,
+                              effective="_eff", priority=("_order",))
+    untouched = history.join(touched, key, "left_anti")
+    rekeyed = rekey_versions(versions, old, key, tracked, sk=sk, all_old=history)
+    cols = history.columns
+    return untouched.select(*cols).unionByName(rekeyed.select(*cols))
