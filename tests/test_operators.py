@@ -166,3 +166,19 @@ def test_rank_by_value_equals_rank_with_a_hot_value(spark):
     want = {r.id: r.r for r in df.where("v IS NOT NULL")
             .withColumn("r", F.rank().over(Window.orderBy("v")) - 1).collect()}
     assert got == {i: want.get(i) for i in got} and len(got) == 3000
+
+
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_running_sum_equals_window_with_a_hot_group(spark, inclusive):
+    from vivero.operators.keys import running_sum
+    rnd = random.Random(33)
+    # Group 0 holds a third of the rows.
+    rows = [(i, 0 if i % 3 == 0 else rnd.randint(1, 20), rnd.randint(0, 50), i, rnd.randint(-5, 100))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, g int, d int, k long, v long")
+    got = {r.id: r.s for r in running_sum(df, "g", ["d", "k"], "v", "s", inclusive=inclusive,
+                                           rows_per_range=100).collect()}
+    upto = 0 if inclusive else -1
+    w = Window.partitionBy("g").orderBy("d", "k").rowsBetween(Window.unboundedPreceding, upto)
+    want = {r.id: r.s for r in df.withColumn("s", F.coalesce(F.sum("v").over(w), F.lit(0))).collect()}
+    assert got == want

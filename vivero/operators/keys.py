@@ -144,3 +144,30 @@ def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_
         # Few distinct values (checked): every row finds its rank locally.
         return df.join(F.broadcast(values), col, "left")
     return salted_join(df, values, col, "left", hot=hot_keys(df, col, hot_support))
+
+
+def running_sum(df: DataFrame, group: str, order_cols: Sequence[str], value: str, out: str,
+                inclusive: bool = False, rows_per_range: int = ROWS_PER_RANGE,
+                max_ranges: int = MAX_RANGES) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows of the same ``group`` that
+    come before this row in ``order_cols`` order (and the row itself when
+    ``inclusive``); 0 when there are none.  ``order_cols`` must order the rows
+    of a group strictly.
+
+    A window partitioned by ``group`` would put a group holding a third of
+    the rows into one task.  Here rows are cut into ranges of
+    (group, order_cols) sampled once; each range sums its own rows (one task
+    per range), and the sums of a group's earlier ranges come from a table
+    with one row per group and range.
+    """
+    cols = [group, *order_cols]
+    bounds = sample_bounds(df, cols, rows_per_range, max_ranges)
+    ranged = df.withColumn("_range", _range_index([F.col(c) for c in cols], bounds))
+    per_range = ranged.groupBy(group, "_range").agg(F.sum(value).alias("_rs"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(group, "_range", F.coalesce(F.sum("_rs").over(earlier), F.lit(0)).alias("_off"))
+    upto = -1 if not inclusive else 0
+    inside = Window.partitionBy("_range", group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upto)
+    summed = ranged.withColumn("_in", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return summed.join(offsets, [group, "_range"]).withColumn(out, F.col("_off") + F.col("_in")) \
+                 .drop("_range", "_off", "_in")
