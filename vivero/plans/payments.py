@@ -59,12 +59,15 @@ def payment_method_mix(m: SalesModel) -> DataFrame:
 
 
 def sales_vs_payments(m: SalesModel) -> DataFrame:
+    """Per known customer with sales or payments: both totals and the
+    difference.  Each fact is summed on its own and only the per-customer
+    totals are joined, never the facts row to row."""
     ventas = m.lines().where(F.col("codigo_cliente").isNotNull()).groupBy("codigo_cliente").agg(
         money_sum("total_linea").alias("ventas"))
     pagos = customer_payments(m).where(F.col("codigo_cliente").isNotNull())
     known = m.src.cliente.select("codigo_cliente").where(F.col("codigo_cliente").isNotNull())
     zero = F.lit(0).cast(SUM_MONEY)
-    j = known.join(ventas, "codigo_cliente", "full_outer").join(pagos, "codigo_cliente", "full_outer")
+    j = ventas.join(pagos, "codigo_cliente", "full_outer").join(known, "codigo_cliente", "left_semi")
     v = F.coalesce("ventas", zero)
     p = F.coalesce("pagos", zero)
     return j.select("codigo_cliente", v.alias("ventas"), p.alias("pagos"),
@@ -96,8 +99,8 @@ FROM (SELECT CAST(year(fecha_pago) AS INTEGER) AS anio, upper({clean_sql('forma_
 SALES_VS_PAYMENTS_SQL = f"""WITH v AS (SELECT codigo_cliente, sum(total_linea) AS ventas FROM ({SALES_LINES_SQL})
            WHERE codigo_cliente IS NOT NULL GROUP BY 1),
 p AS (SELECT codigo_cliente, sum(total) AS pagos FROM {_PAYMENTS} WHERE codigo_cliente IS NOT NULL GROUP BY 1),
-k AS (SELECT codigo_cliente FROM cliente WHERE codigo_cliente IS NOT NULL
-      UNION SELECT codigo_cliente FROM v UNION SELECT codigo_cliente FROM p)
+k AS (SELECT codigo_cliente FROM (SELECT codigo_cliente FROM v UNION SELECT codigo_cliente FROM p)
+      WHERE codigo_cliente IN (SELECT codigo_cliente FROM cliente))
 SELECT k.codigo_cliente, CAST(coalesce(v.ventas, 0) AS DECIMAL(38,2)) AS ventas,
   CAST(coalesce(p.pagos, 0) AS DECIMAL(38,2)) AS pagos,
   CAST(coalesce(v.ventas, 0) - coalesce(p.pagos, 0) AS DECIMAL(38,2)) AS diferencia
