@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,15 +47,18 @@ class HistoryStream:
     ``cliente`` gives the first versions.  Each micro-batch stores its
     changes (one folder per batch id), recomputes the versions of the
     customers it touches from all their changes so far, keeps the keys of
-    versions that did not change and gives new versions fresh keys, then
-    publishes the whole history table again.
+    versions that did not change and gives new versions fresh keys, and
+    appends only those customers' versions as a new committed run.  The
+    history is, per customer, the rows of its newest run; the log is
+    compacted into one run every ``compact_every`` runs.
     """
 
-    def __init__(self, spark: SparkSession, cliente: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, cliente: DataFrame, root: str, compact_every: int = 16):
         self.spark = spark
         self.cliente = cliente
         self.changes_dir = f"{root}/changes"
         self.history = RunLog(spark, f"{root}/history")
+        self.compact_every = compact_every
 
     def current(self) -> DataFrame:
         rows = self.history.read()
@@ -65,7 +68,10 @@ class HistoryStream:
             self.history.append(key_versions(first, "codigo_cliente", HISTORY_START)
                                 .select(*HISTORY_COLUMNS), {"batch_id": -1})
             rows = self.history.read()
-        return rows.select(*HISTORY_COLUMNS)
+        # One customer's rows across runs: its versions times the runs that touched it.
+        newest = F.max("run").over(Window.partitionBy("codigo_cliente"))
+        return rows.withColumn("_newest", newest).where(F.col("run") == F.col("_newest")) \
+                   .select(*HISTORY_COLUMNS)
 
     def _no_changes(self) -> DataFrame:
         return self.spark.createDataFrame([], clean_changes(self._empty_feed()).schema)
@@ -83,10 +89,11 @@ class HistoryStream:
         initial = first_versions(self.cliente).join(touched, "codigo_cliente", "left_semi")
         new = build_versions(initial, mine, "codigo_cliente", TRACKED, HISTORY_START)
         old_touched = old.join(touched, "codigo_cliente", "left_semi")
-        untouched = old.join(touched, "codigo_cliente", "left_anti")
         rekeyed = rekey_versions(new, old_touched, "codigo_cliente", TRACKED, all_old=old)
-        history = untouched.select(*HISTORY_COLUMNS).unionByName(rekeyed.select(*HISTORY_COLUMNS))
-        self.history.append(history, {"batch_id": batch_id}, replace=True)
+        runs, _ = self.history.state()
+        self.history.append(rekeyed.select(*HISTORY_COLUMNS), {"batch_id": batch_id})
+        if len(runs) + 1 >= self.compact_every:
+            self.history.append(self.current(), {"batch_id": batch_id}, replace=True)
 
 
 def start_customer_history(spark: SparkSession, cliente: DataFrame, feed_dir: str, root: str,
