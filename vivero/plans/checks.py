@@ -49,10 +49,10 @@ def check_total_parity(staged: Source, mart: dict[str, DataFrame]) -> DataFrame:
     m = SalesModel(staged)
     d = staged.detalle_pedido
     expected = one_row(
-        d.agg(F.sum("cantidad").alias("e_units"), money_sum0(line_total()).alias("e_sales")),
+        d.agg(F.coalesce(F.sum("cantidad"), F.lit(0)).alias("e_units"), money_sum0(line_total()).alias("e_sales")),
         m.payments().agg(money_sum0("total").alias("e_paid")))
     actual = one_row(
-        mart["fact_ventas"].agg(F.sum("cantidad").alias("a_units"), money_sum0("total_linea").alias("a_sales")),
+        mart["fact_ventas"].agg(F.coalesce(F.sum("cantidad"), F.lit(0)).alias("a_units"), money_sum0("total_linea").alias("a_sales")),
         mart["fact_pagos"].agg(money_sum0("total").alias("a_paid")))
     totals = checks(one_row(expected, actual), [
         ("units", "e_units", "a_units"), ("sales", "e_sales", "a_sales"),

@@ -81,14 +81,14 @@ def load_report(src: Source, mart: dict[str, DataFrame]) -> DataFrame:
     """The load validation report: counts, totals and unresolved keys."""
     m = SalesModel(src)
     d = src.detalle_pedido
-    lines = d.agg(F.count(F.lit(1)).alias("e_lines"), F.sum("cantidad").alias("e_units"),
+    lines = d.agg(F.count(F.lit(1)).alias("e_lines"), F.coalesce(F.sum("cantidad"), F.lit(0)).alias("e_units"),
                   money_sum0(line_total()).alias("e_sales"))
     pays = m.payments().agg(F.count(F.lit(1)).alias("e_pays"), money_sum0("total").alias("e_paid"))
     masters = one_row(src.cliente.agg(F.count(F.lit(1)).alias("e_cust")),
                       src.producto.agg(F.count(F.lit(1)).alias("e_prod")),
                       src.categoria.agg(F.count(F.lit(1)).alias("e_cat")))
     fv = mart["fact_ventas"].agg(
-        F.count(F.lit(1)).alias("a_lines"), F.sum("cantidad").alias("a_units"),
+        F.count(F.lit(1)).alias("a_lines"), F.coalesce(F.sum("cantidad"), F.lit(0)).alias("a_units"),
         money_sum0("total_linea").alias("a_sales"),
         F.count(F.when(F.col("producto_sk").isNull(), 1)).alias("a_unres_prod"),
         F.count(F.when(F.col("cliente_sk").isNull(), 1)).alias("_v_unres_cust"))
