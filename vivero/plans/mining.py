@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vivero.session import reliable_checkpoint
 from vivero.functions.money import line_total, money_sum
 from vivero.functions.sql_text import code_sql
 from vivero.functions.text import norm_code
@@ -86,7 +87,7 @@ def product_pair_affinity(m: SalesModel, minimo: int = 20) -> DataFrame:
 def customer_segments(m: SalesModel, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means on standardised recency, frequency and log value.  Segment 1
     is the cluster with the highest average value, k the lowest."""
-    metrics = rfm_metrics(m).checkpoint()
+    metrics = reliable_checkpoint(rfm_metrics(m))
     feats = metrics.select("*",
                            F.col("recencia").cast("double").alias("_r"),
                            F.log1p(F.col("frecuencia").cast("double")).alias("_f"),

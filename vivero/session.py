@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,7 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -53,10 +56,26 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(HDFS, S3, ...) before running jobs that write tables")
     root = tempfile.mkdtemp(prefix="vivero-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/vivero/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a checkpoint in the shared folder, which outlives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return the written table.
+
+    Later jobs then read the table instead of computing ``df`` again, also
+    after executors were lost.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
