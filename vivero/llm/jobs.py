@@ -6,16 +6,24 @@ that two runs can be compared row by row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, phrase_index
+from vivero.llm import line_quality, mixing, phrase_index, wavelet
+from vivero.session import new_work_dir, stored
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents hold ten-word phrases of the benchmark, and of which items."""
     found = phrase_index.benchmark_hits(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
@@ -34,3 +42,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target",
                                    (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents, write them as wavelet matrix files and read each document's place and ids back."""
+    path = new_work_dir(spark, "token-shards")
+    wavelet.write_shards(read(spark, source_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return wavelet.with_starts(stored(wavelet.read_shards(spark, path), "shard-documents"))
