@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, phrase_index, wavelet
+from vivero.llm import line_quality, mixing, phrase_index, warc, wavelet
 from vivero.session import new_work_dir, stored
 
 
@@ -49,3 +49,11 @@ def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-shards")
     wavelet.write_shards(read(spark, source_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return wavelet.with_starts(stored(wavelet.read_shards(spark, path), "shard-documents"))
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read the captures back."""
+    path = new_work_dir(spark, "page-archives")
+    warc.write_archives(read(spark, source_dir, "pages"), path)
+    return warc.read_captures(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                                                  "complete")
