@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, phrase_index, warc, wavelet
+from vivero.llm import line_quality, mixing, passages, phrase_index, warc, wavelet
 from vivero.session import new_work_dir, stored
 
 
@@ -57,3 +57,10 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(read(spark, source_dir, "pages"), path)
     return warc.read_captures(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                                                   "complete")
+
+
+def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    return passages.remove_repeats(read(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"),
+        F.coalesce(F.size("factors"), F.lit(0)).alias("n_factors"))
