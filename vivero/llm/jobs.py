@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, passages, phrase_index, warc, wavelet
+from vivero.llm import line_quality, mixing, near_duplicates, passages, phrase_index, warc, wavelet
 from vivero.session import new_work_dir, stored
 
 
@@ -64,3 +64,8 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return passages.remove_repeats(read(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"),
         F.coalesce(F.size("factors"), F.lit(0)).alias("n_factors"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read(spark, source_dir, "documents"))
