@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, near_duplicates, passages, phrase_index, warc, wavelet
+from vivero.llm import line_quality, mixing, near_duplicates, passages, personal_data, phrase_index, secret_formats, token_rollups, warc, wavelet
 from vivero.session import new_work_dir, stored
 
 
@@ -69,3 +69,26 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_classes(read(spark, source_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document, by patterns and by a model trained on lines where these found some."""
+    docs = read(spark, source_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.labelled_lines(docs))
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens by source and language: all documents are added, then those labelled toxic are withdrawn."""
+    counts = stored(token_rollups.count_tokens(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                                               "word_bpe_49k"), "token-counts")
+    toxic = read(spark, source_dir, "labels").where("toxic = 1").select("doc_id")
+    totals = token_rollups.TokenTotals(spark, new_work_dir(spark, "token-totals"))
+    totals.apply("all documents", token_rollups.added(counts))
+    totals.apply("toxic documents", token_rollups.withdrawn(counts.join(toxic, "doc_id", "left_semi")))
+    return totals.read()
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document, by patterns and by the formats of what these found."""
+    docs = read(spark, source_dir, "documents")
+    return secret_formats.find_secrets(docs, secret_formats.labelled_values(docs))
