@@ -72,3 +72,14 @@ def test_payment_intake_writes_each_transaction_once_across_restarts(spark):
     rows = payments.read_payment_intake(spark, out).collect()
     assert sorted(r.id_transaccion for r in rows) == ["T1", "T2", "T3"]
     assert {r.id_transaccion: r.recibido.day for r in rows} == {"T1": 1, "T2": 1, "T3": 9}
+
+
+def test_lateness_counts_rows_that_arrive_days_out_of_order(spark, tmp_path):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    days = ["2024-05-09 03:00:00", "2024-05-01 23:59:00", "2024-05-09 22:00:00", "2024-05-02 00:00:00"]
+    for i, day in enumerate(days):
+        spark.sql(f"""select 'T{i}' id_transaccion, 1L codigo_cliente, 'Cheque' forma_pago, date'2024-05-01' fecha_pago,
+                      cast(1 as decimal(15,2)) total, timestamp_ntz'{day}' recibido""").write.mode("append").parquet(feed)
+    run_to_end(payments.start_payment_lateness(spark, feed, table, str(tmp_path / "progress")))
+    rows = payments.read_payment_lateness(spark, table).collect()
+    assert {(str(r.dia_recepcion), r.recibidos) for r in rows} == {("2024-05-01", 1), ("2024-05-02", 1), ("2024-05-09", 2)}

@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out", help="folder for the result (run_etl: target folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--no-strict", action="store_true",
+                        help="run_etl: publish the mart even if a check fails, and report the checks")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "run_etl":
         if not args.out:
             parser.error("run_etl needs --out")
-        _, report = mart.run_etl(spark, args.source_dir, args.out, strict=True)
+        _, report = mart.run_etl(spark, args.source_dir, args.out, strict=not args.no_strict)
         report.show(truncate=False)
         return 0
     if args.job not in available:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def month_index(d: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
     d = F.col(d) if isinstance(d, str) else d
     return F.year(d) * 12 + F.month(d) - 1
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A time without zone as a literal, the same whatever zones the driver and the session are in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vivero.functions.calendar import wall_clock
 from vivero.jobs.mart import model, written
 from vivero.plans import history, incremental, quality
 from vivero.session import new_work_dir
@@ -107,9 +108,9 @@ def upsert_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         b = pedido
         if lo is not None:
-            b = b.where(F.col("actualizado") > F.lit(lo))
+            b = b.where(F.col("actualizado") > wall_clock(lo))
         if hi is not None:
-            b = b.where(F.col("actualizado") <= F.lit(hi))
+            b = b.where(F.col("actualizado") <= wall_clock(hi))
         batches.append(b)
     table = incremental.current_orders_table(spark, new_work_dir(spark, "current-orders"))
     for b in list(reversed(batches)) + batches[:1]:

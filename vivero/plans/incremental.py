@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vivero.functions.calendar import wall_clock
 from vivero.functions.money import line_total
 from vivero.functions.text import norm_code
 from vivero.operators.latest import earliest_by, latest_by
@@ -58,10 +59,10 @@ class SalesLoad:
         prev = self.cutoff()
         if prev is not None and cutoff <= prev:
             return None
-        seen = src.pedido.where(F.col("actualizado") <= F.lit(cutoff))
+        seen = src.pedido.where(F.col("actualizado") <= wall_clock(cutoff))
         latest = latest_by(seen.select("codigo_pedido", "codigo_cliente", "fecha_pedido", "actualizado"),
                            "codigo_pedido", "actualizado")
-        changed = latest if prev is None else latest.where(F.col("actualizado") > F.lit(prev))
+        changed = latest if prev is None else latest.where(F.col("actualizado") > wall_clock(prev))
         changed = changed.drop("actualizado")
         lines = src.detalle_pedido.select(
             "codigo_pedido", "numero_linea", norm_code("codigo_producto").alias("codigo_producto"),
@@ -113,9 +114,9 @@ class PaymentLoad:
         prev = self.cutoff()
         if prev is not None and cutoff <= prev:
             return False
-        batch = src.pago.where(F.col("recibido") <= F.lit(cutoff))
+        batch = src.pago.where(F.col("recibido") <= wall_clock(cutoff))
         if prev is not None:
-            batch = batch.where(F.col("recibido") > F.lit(prev))
+            batch = batch.where(F.col("recibido") > wall_clock(prev))
         first = earliest_by(batch, "id_transaccion", "recibido",
                             ["codigo_cliente", "fecha_pago", "total"]).select(*PAYMENT_COLUMNS)
         loaded = self.log.read()

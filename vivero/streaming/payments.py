@@ -96,22 +96,18 @@ def read_daily_payment_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_payment_lateness(spark: SparkSession, feed_dir: str, table_dir: str,
                            checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Per arrival day: rows, rows more than two days late, worst delay and
-    rows without a payment date.  The feed arrives in ``recibido`` order, so
-    a one-day watermark lets finished days leave the state store."""
-    # Watermarks need a zoned timestamp; the cast and the day boundaries both
-    # use the session time zone, so arrival days are the feed's wall-clock days.
-    stream = (read_feed(spark, feed_dir, "pago", files_per_batch)
-              .withColumn("_arrival", F.col("recibido").cast("timestamp"))
-              .withWatermark("_arrival", "1 day"))
+    rows without a payment date.  Rows count in whatever order they arrive;
+    the state holds one row per day."""
+    stream = read_feed(spark, feed_dir, "pago", files_per_batch)
     retraso = F.datediff(F.to_date("recibido"), F.col("fecha_pago"))
-    per_day = stream.groupBy(F.window("_arrival", "1 day").alias("w")).agg(
+    per_day = stream.groupBy(F.to_date("recibido").alias("dia_recepcion")).agg(
         F.count(F.lit(1)).alias("recibidos"),
         F.count(F.when(retraso > 2, 1)).alias("tardios"),
         F.max(retraso).cast("int").alias("retraso_maximo"),
         F.count(F.when(F.col("fecha_pago").isNull(), 1)).alias("sin_fecha"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.to_date("w.start").alias("dia_recepcion"), "recibidos", "tardios",
+        write_batch(batch.select("dia_recepcion", "recibidos", "tardios",
                                  "retraso_maximo", "sin_fecha"), table_dir, batch_id)
 
     return (per_day.writeStream.outputMode("update").foreachBatch(sink)
