@@ -1,13 +1,14 @@
 """Repeatable surrogate keys and global ranks without a single-partition window.
 
 A global ``row_number()`` or ``rank()`` moves every row into one task.  Here
-the ordering columns are cut into value ranges whose boundaries are sampled
-once and frozen as literals; rows are numbered inside their range (one task per
-range) and each range is shifted by the number of rows in the ranges before it,
-a table with one row per range.  Equal values always fall in the same range,
-so ties are handled exactly, and the result does not depend on partitioning,
-file order or reruns.  Columns where one value may cover a large share of the
-rows are ranked per distinct value instead (``rank_by_value``).
+Spark cuts the rows into value ranges of about equal size, as many as the
+number of rows asks for, and they are written with their range's number.  Rows
+are then numbered inside their range (one task per range) and each range is
+shifted by the number of rows in the ranges before it, a table with one row
+per range.  Equal values always fall in the same range, so ties are handled
+exactly, and the result does not depend on partitioning, file order or reruns.
+Columns where one value may cover a large share of the rows are ranked per
+distinct value instead (``rank_by_value``).
 """
 
 from __future__ import annotations
@@ -15,62 +16,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivero.operators.skew import SMALL_ROWS, hot_keys, salted_join
+from vivero.session import stored
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 512
-SAMPLE_PER_RANGE = 40
-_SEED = 20240101
-
-
-def _tuple_less(cols: Sequence[Column], bound: tuple) -> Column:
-    """Lexicographic ``cols < bound``."""
-    expr = None
-    for i in range(len(cols) - 1, -1, -1):
-        less = cols[i] < F.lit(bound[i])
-        expr = less if expr is None else less | ((cols[i] == F.lit(bound[i])) & expr)
-    return expr
-
-
-def _range_index(cols: Sequence[Column], bounds: list[tuple]) -> Column:
-    """Number of boundaries <= the row's value, as a balanced CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_less(cols, bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def sample_bounds(df: DataFrame, order_cols: Sequence[str],
-                  rows_per_range: int = ROWS_PER_RANGE,
-                  max_ranges: int = MAX_RANGES) -> list[tuple]:
-    """Sorted distinct boundary tuples cutting ``df`` into ranges of about
-    ``rows_per_range`` rows.  Only a bounded sample reaches the driver."""
-    present = df.where(F.greatest(*[F.col(c).isNull() for c in order_cols]) == F.lit(False)) \
-        if len(order_cols) > 1 else df.where(F.col(order_cols[0]).isNotNull())
-    n = present.count()
-    ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return []
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-    sample = (present.select(*order_cols).sample(False, fraction, _SEED)
-              .distinct().orderBy(*order_cols).collect())
-    if len(sample) < 2:
-        return []
-    step = len(sample) / ranges
-    picked = sorted({tuple(sample[min(len(sample) - 1, int(i * step))]) for i in range(1, ranges)})
-    return picked
+
+
+def in_ranges(df: DataFrame, order_cols: Sequence[str], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``_range``: the number of the value range that a row falls in, in ``order_cols`` order.
+
+    Spark samples the boundaries while it shuffles.  The rows are written, so
+    that all later jobs see the same ranges.  Rows that fit one range stay
+    where they are.
+    """
+    ranges = math.ceil(df.count() / rows_per_range)
+    if ranges <= 1:
+        return df.withColumn("_range", F.lit(0))
+    return stored(df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def count_smaller(df: DataFrame, order_cols: str | Sequence[str], out: str,
-                  rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES,
-                  flag_repeats: str | None = None) -> DataFrame:
+                  rows_per_range: int = ROWS_PER_RANGE, flag_repeats: str | None = None) -> DataFrame:
     """Add ``out`` = number of rows whose ordering value is strictly smaller.
 
     That is ``rank() - 1`` over the whole frame, computed range by range.
@@ -81,10 +50,10 @@ def count_smaller(df: DataFrame, order_cols: str | Sequence[str], out: str,
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     cols = [F.col(c) for c in order_cols]
     has_null = F.greatest(*[c.isNull() for c in cols]) if len(cols) > 1 else cols[0].isNull()
-    bounds = sample_bounds(df, order_cols, rows_per_range, max_ranges)
-    ranged = df.withColumn("_range", F.when(has_null, F.lit(-1)).otherwise(_range_index(cols, bounds)))
+    ranged = in_ranges(df, order_cols, rows_per_range).withColumn(
+        "_range", F.when(has_null, F.lit(-1)).otherwise(F.col("_range")))
     sizes = ranged.where(F.col("_range") >= 0).groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range (at most max_ranges + 1 rows): safe to order and broadcast.
+    # One row per range: safe to order and broadcast.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*order_cols)
@@ -117,8 +86,21 @@ def assign_surrogate_keys(df: DataFrame, natural_key: str | Sequence[str], sk: s
     return numbered.select(value.alias(sk), *df.columns)
 
 
+def keep_keys(df: DataFrame, published: DataFrame, natural_key: str | Sequence[str], sk: str, **kw) -> DataFrame:
+    """Rows of ``df`` with the surrogate key that ``published`` gives their
+    natural key; rows not published yet get keys above all published ones."""
+    keys = [natural_key] if isinstance(natural_key, str) else list(natural_key)
+    rows = df.drop(sk)
+    old = published.select(*keys, F.col(sk).alias("_old"))
+    joined = stored(rows.join(old, keys, "left").select(*rows.columns, "_old"), "kept-keys")
+    kept = joined.where(F.col("_old").isNotNull()).select(F.col("_old").alias(sk), *rows.columns)
+    top = published.agg(F.max(sk)).first()[0] or 0
+    fresh = assign_surrogate_keys(joined.where(F.col("_old").isNull()).drop("_old"), keys, sk, start=top + 1, **kw)
+    return kept.unionByName(fresh)
+
+
 def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_PER_RANGE,
-                  max_ranges: int = MAX_RANGES, hot_support: float = 0.01) -> DataFrame:
+                  hot_support: float = 0.01) -> DataFrame:
     """Add ``out`` = number of rows whose ``col`` is strictly smaller (NULL
     for a NULL value), for columns with many repeated values.
 
@@ -131,8 +113,7 @@ def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_
     sub-keys.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
-    bounds = sample_bounds(counts, [col], rows_per_range, max_ranges)
-    ranged = counts.withColumn("_range", _range_index([F.col(col)], bounds))
+    ranged = in_ranges(counts, [col], rows_per_range)
     sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -147,8 +128,7 @@ def rank_by_value(df: DataFrame, col: str, out: str, rows_per_range: int = ROWS_
 
 
 def running_sum(df: DataFrame, group: str, order_cols: Sequence[str], value: str, out: str,
-                inclusive: bool = False, rows_per_range: int = ROWS_PER_RANGE,
-                max_ranges: int = MAX_RANGES) -> DataFrame:
+                inclusive: bool = False, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` that
     come before this row in ``order_cols`` order (and the row itself when
     ``inclusive``); 0 when there are none.  ``order_cols`` must order the rows
@@ -156,13 +136,11 @@ def running_sum(df: DataFrame, group: str, order_cols: Sequence[str], value: str
 
     A window partitioned by ``group`` would put a group holding a third of
     the rows into one task.  Here rows are cut into ranges of
-    (group, order_cols) sampled once; each range sums its own rows (one task
-    per range), and the sums of a group's earlier ranges come from a table
-    with one row per group and range.
+    (group, order_cols); each range sums its own rows (one task per range),
+    and the sums of a group's earlier ranges come from a table with one row
+    per group and range.
     """
-    cols = [group, *order_cols]
-    bounds = sample_bounds(df, cols, rows_per_range, max_ranges)
-    ranged = df.withColumn("_range", _range_index([F.col(c) for c in cols], bounds))
+    ranged = in_ranges(df, [group, *order_cols], rows_per_range)
     per_range = ranged.groupBy(group, "_range").agg(F.sum(value).alias("_rs"))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(group, "_range", F.coalesce(F.sum("_rs").over(earlier), F.lit(0)).alias("_off"))

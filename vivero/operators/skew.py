@@ -11,6 +11,7 @@ join remains on as a second line of defence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,9 @@ def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
     total = col.count()
     if total == 0:
         return []
-    threshold = max(1, int(support * total))
+    threshold = math.ceil(support * total)
     rows = (col.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold).limit(int(1 / support) + 1).collect())
+            .where(F.col("count") >= threshold).collect())
     return sorted(r[0] for r in rows)
 
 
@@ -47,25 +48,22 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     """``left`` joined to ``right`` on ``key`` (kept once, from ``left``).
 
     ``extra`` is an optional additional join condition written with column
-    names that are unique to one side.  Rows of ``hot`` keys on the left are
-    spread over ``salts`` sub-keys, chosen by a hash of ``seed_cols`` so that a
-    recomputed task assigns every row to the same sub-key.
+    names that are unique to one side.  Rows of ``hot`` keys on the left, and
+    rows without a key, are spread over ``salts`` sub-keys, chosen by a hash of
+    ``seed_cols`` so that a recomputed task assigns every row to the same
+    sub-key.
     """
     rkey = f"_r_{key}"
     r = right.withColumnRenamed(key, rkey)
-    if not hot:
-        cond = F.col(key) == F.col(rkey)
-        if extra is not None:
-            cond = cond & extra
-        return left.join(r, cond, how).drop(rkey)
     salts = salts or default_salts(left)
     seed = [F.col(c) for c in (seed_cols or left.columns)]
-    is_hot_l = F.col(key).isin(list(hot))
+    spread = F.col(key).isNull() | F.col(key).isin(list(hot)) if hot else F.col(key).isNull()
     l_salted = left.withColumn(
-        "_salt", F.when(is_hot_l, F.pmod(F.xxhash64(*seed), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    is_hot_r = F.col(rkey).isin(list(hot))
-    r_salted = (r.withColumn("_rsalt", F.explode(
-        F.when(is_hot_r, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))))
+        "_salt", F.when(spread, F.pmod(F.xxhash64(*seed), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    sub_keys = F.array(F.lit(0))
+    if hot:
+        sub_keys = F.when(F.col(rkey).isin(list(hot)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(sub_keys)
+    r_salted = r.withColumn("_rsalt", F.explode(sub_keys))
     cond = (F.col(key) == F.col(rkey)) & (F.col("_salt") == F.col("_rsalt"))
     if extra is not None:
         cond = cond & extra

@@ -98,14 +98,15 @@ class SalesModel:
     def orders(self) -> DataFrame:
         return latest_orders(self.src.pedido).drop("actualizado")
 
-    def lines(self) -> DataFrame:
-        """Fact rows without dimension keys: every detalle_pedido row with its
-        normalised code, exact line total and the latest order attributes."""
+    def lines(self, orders: DataFrame | None = None) -> DataFrame:
+        """Fact rows without product keys: every detalle_pedido row with its
+        normalised code, exact line total and the columns of ``orders`` (by
+        default the latest order attributes)."""
         d = self.src.detalle_pedido.select(
             "codigo_pedido", "numero_linea",
             norm_code("codigo_producto").alias("codigo_producto"),
             "cantidad", "precio_unidad", line_total().alias("total_linea"))
-        j = d.join(self.orders(), "codigo_pedido", "left")
+        j = d.join(self.orders() if orders is None else orders, "codigo_pedido", "left")
         return j.withColumn("anio", F.year("fecha_pedido").cast("int")) \
                 .withColumn("tiempo_sk", date_key("fecha_pedido"))
 
@@ -115,15 +116,17 @@ class SalesModel:
         return salted_join(lines, dp, "codigo_producto", "left", hot=self.hot_products(),
                            seed_cols=LINE_SEED)
 
-    def with_customer(self, lines: DataFrame, cols: Sequence[str] = ("cliente_sk",),
-                      dim: DataFrame | None = None) -> DataFrame:
-        dc = (dim if dim is not None else self.dim_cliente()).select("codigo_cliente", *cols)
-        return salted_join(lines, dc, "codigo_cliente", "left", hot=self.hot_order_customers(),
-                           seed_cols=LINE_SEED)
+    def with_customer_key(self, rows: DataFrame, date_col: str, hot: Sequence | None,
+                          seed_cols: Sequence[str]) -> DataFrame:
+        """Add the ``cliente_sk`` of each row's customer.  ``date_col`` decides
+        between versions where the dimension holds several of a customer."""
+        dc = self.dim_cliente().select("codigo_cliente", "cliente_sk")
+        return salted_join(rows, dc, "codigo_cliente", "left", hot=hot, seed_cols=seed_cols)
 
     def fact_ventas(self) -> DataFrame:
-        f = self.with_customer(self.with_product(self.lines()))
-        return f.select(*FACT_VENTAS_COLUMNS)
+        # The customer depends on the order alone, and there are far fewer orders than lines.
+        orders = self.with_customer_key(self.orders(), "fecha_pedido", self.hot_order_customers(), ["codigo_pedido"])
+        return self.with_product(self.lines(orders)).select(*FACT_VENTAS_COLUMNS)
 
     # payments -------------------------------------------------------------
     def payments(self) -> DataFrame:
@@ -135,16 +138,13 @@ class SalesModel:
     def fact_pagos(self) -> DataFrame:
         p = self.payments().withColumn("anio", F.year("fecha_pago").cast("int")) \
                            .withColumn("tiempo_sk", date_key("fecha_pago"))
-        dc = self.dim_cliente().select("codigo_cliente", "cliente_sk")
-        j = salted_join(p, dc, "codigo_cliente", "left", hot=self.hot_payment_customers(),
-                        seed_cols=["id_transaccion"])
+        j = self.with_customer_key(p, "fecha_pago", self.hot_payment_customers(), ["id_transaccion"])
         return j.select(*FACT_PAGOS_COLUMNS)
 
     def fact_pagos_daily(self) -> DataFrame:
         daily = self.payments().groupBy("codigo_cliente", "fecha_pago").agg(
             F.count(F.lit(1)).alias("num_pagos"), money_sum("total").alias("total"))
-        dc = self.dim_cliente().select("codigo_cliente", "cliente_sk")
-        j = daily.join(dc, "codigo_cliente", "left")
+        j = self.with_customer_key(daily, "fecha_pago", None, ["codigo_cliente", "fecha_pago"])
         return j.select("codigo_cliente", "fecha_pago",
                         F.year("fecha_pago").cast("int").alias("anio"),
                         date_key("fecha_pago").alias("tiempo_sk"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vivero.functions.money import money_sum
 from vivero.functions.text import clean_text
 from vivero.operators.history import as_of, build_versions, key_versions
+from vivero.operators.keys import keep_keys
 from vivero.plans.cleaning import clean_customers, credit_limit
 from vivero.plans.dimensions import HISTORY_START
 from vivero.functions.sql_text import clean_sql, limit_sql
@@ -42,16 +43,22 @@ def customer_versions(cliente: DataFrame, cliente_cambio: DataFrame) -> DataFram
                           "codigo_cliente", TRACKED, HISTORY_START)
 
 
-def apply_customer_changes(src: Source) -> DataFrame:
+def apply_customer_changes(src: Source, published: DataFrame | None = None) -> DataFrame:
+    """The history after all changes of ``src``.  Versions that ``published``
+    (an earlier history) holds keep their keys."""
     versions = customer_versions(src.cliente, src.cliente_cambio)
-    return key_versions(versions, "codigo_cliente", HISTORY_START).select(*HISTORY_COLUMNS)
+    if published is None:
+        keyed = key_versions(versions, "codigo_cliente", HISTORY_START)
+    else:
+        keyed = keep_keys(versions, published, ["codigo_cliente", "fecha_ini"], "cliente_sk")
+    return keyed.select(*HISTORY_COLUMNS)
 
 
 def customer_version_as_of(m: SalesModel, history: DataFrame) -> DataFrame:
-    lines = m.lines().select("codigo_pedido", "numero_linea", "codigo_cliente", "fecha_pedido")
-    j = as_of(lines, history, "codigo_cliente", "fecha_pedido",
-              [*TRACKED[:4], "cliente_sk"], prefix="_h_", hot=m.hot_order_customers(),
-              seed_cols=["codigo_pedido", "numero_linea"])
+    # All lines of an order share its version, so it is looked up per order.
+    orders = as_of(m.orders(), history, "codigo_cliente", "fecha_pedido", [*TRACKED, "cliente_sk"],
+                   prefix="_h_", hot=m.hot_order_customers(), seed_cols=["codigo_pedido"])
+    j = m.lines(orders)
     return j.select("codigo_pedido", "numero_linea", "codigo_cliente", "fecha_pedido",
                     F.col("_h_fecha_ini").alias("version_fecha_ini"),
                     *[F.col(f"_h_{c}").alias(c) for c in TRACKED], F.col("_h_cliente_sk").alias("cliente_sk"))

@@ -6,16 +6,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vivero.session import reliable_checkpoint
+from vivero.session import reliable_checkpoint, stored
 from vivero.functions.money import line_total, money_sum
 from vivero.functions.sql_text import code_sql
 from vivero.functions.text import norm_code
 from vivero.operators.sketches import (approx_distinct, heavy_hitters, quantile_buckets,
                                        quantiles_from_buckets)
+from vivero.operators.skew import broadcast_if_small, salted_join
 from vivero.plans.customers import rfm_metrics
 from vivero.plans.facts import SalesModel
 
@@ -47,30 +47,27 @@ def approx_top_products(m: SalesModel, share: float = 0.01) -> DataFrame:
 def order_baskets(m: SalesModel) -> DataFrame:
     """Distinct matched product codes per order."""
     known = m.src.producto.select(norm_code("codigo_producto").alias("codigo_producto")).distinct()
-    items = (m.src.detalle_pedido.select("codigo_pedido", norm_code("codigo_producto").alias("codigo_producto"))
-             .join(known, "codigo_producto", "left_semi").distinct())
-    return items
+    items = m.src.detalle_pedido.select("codigo_pedido", norm_code("codigo_producto").alias("codigo_producto")).distinct()
+    return salted_join(items, known, "codigo_producto", "inner", hot=m.hot_products(), seed_cols=["codigo_pedido"])
 
 
 def product_pair_affinity(m: SalesModel, minimo: int = 20) -> DataFrame:
     """Pairs bought together in at least ``minimo`` orders.
 
-    Pair counts come from FP-growth (Spark ML), which grows frequent
-    itemsets from per-item conditional trees instead of listing every pair
-    of every order; order counts per product are exact aggregates.
+    Products in fewer orders can't be in such a pair and go first.  The pairs
+    of each order's other products (an order has some dozens of lines at most)
+    are counted where they arise, so that only counts are shuffled.  Raise
+    ``minimo`` with the number of orders to keep the result readable.
     """
-    items = order_baskets(m)
+    items = stored(order_baskets(m), "order-products")
     per_product = items.groupBy("codigo_producto").agg(F.count(F.lit(1)).alias("pedidos"))
-    baskets = items.groupBy("codigo_pedido").agg(F.collect_list("codigo_producto").alias("items"))
-    n = baskets.count()
-    empty = "codigo_a string, codigo_b string, juntos bigint, pedidos_a bigint, pedidos_b bigint, " \
-            "soporte double, confianza_a_b double, confianza_b_a double, lift double"
-    if n == 0:
-        return m.spark.createDataFrame([], empty)
-    model = FPGrowth(itemsCol="items", minSupport=max(minimo - 0.5, 0.5) / n).fit(baskets)
-    pairs = (model.freqItemsets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("codigo_a"), F.array_max("items").alias("codigo_b"),
-                     F.col("freq").cast("bigint").alias("juntos"))
+    n = items.select("codigo_pedido").distinct().count()
+    frequent = broadcast_if_small(per_product.where(F.col("pedidos") >= minimo).select("codigo_producto"))
+    baskets = items.join(frequent, "codigo_producto", "left_semi").groupBy("codigo_pedido").agg(
+        F.array_sort(F.collect_list("codigo_producto")).alias("items"))
+    first = baskets.select("items", F.posexplode("items").alias("place", "codigo_a"))
+    pairs = (first.select("codigo_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("codigo_b"))
+             .groupBy("codigo_a", "codigo_b").agg(F.count(F.lit(1)).alias("juntos"))
              .where(F.col("juntos") >= minimo))
     a = per_product.select(F.col("codigo_producto").alias("codigo_a"), F.col("pedidos").alias("pedidos_a"))
     b = per_product.select(F.col("codigo_producto").alias("codigo_b"), F.col("pedidos").alias("pedidos_b"))
@@ -109,29 +106,25 @@ FORECAST_SCHEMA = "categoria string, anio int, mes int, ventas_prevista double"
 
 def forecaster(horizon: int = 12):
     """The per-category model, built as a closure so executors receive it
-    by value: a least-squares trend plus month-of-year effects on the
-    gap-filled monthly history, or the mean of a history under two years."""
+    by value: a ridge regression on the gap-filled monthly history, with a
+    trend and month-of-year effects.  The less history there is, the closer
+    the forecast stays to its mean.  ``_end`` is the last month of all sales;
+    a category without sales up to then sold nothing in those months."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_m")
-        lo, hi = int(pdf["_m"].min()), int(pdf["_m"].max())
+        lo, hi = int(pdf["_m"].min()), int(pdf["_end"].iloc[0])
         months = np.arange(lo, hi + 1)
-        y = pd.Series(0.0, index=months)
-        y.loc[pdf["_m"].to_numpy()] = pdf["ventas"].astype(float).to_numpy()
+        y = np.zeros(len(months))
+        y[pdf["_m"].to_numpy() - lo] = pdf["ventas"].astype(float).to_numpy()
         future = np.arange(hi + 1, hi + 1 + horizon)
 
         def design(ms):
-            season = np.zeros((len(ms), 11))
-            for i, mm in enumerate(ms % 12):
-                if mm > 0:
-                    season[i, mm - 1] = 1.0
-            return np.column_stack([np.ones(len(ms)), ms - lo, season])
-
-        if len(months) >= 24:
-            coef, *_ = np.linalg.lstsq(design(months), y.to_numpy(), rcond=None)
-            pred = design(future) @ coef
-        else:
-            pred = np.full(horizon, float(y.mean()))
+            return np.column_stack([(ms - months.mean()) / 12, ms[:, None] % 12 == np.arange(12)])
+
+        x = design(months)
+        centre = x.mean(axis=0)
+        coef = np.linalg.solve((x - centre).T @ (x - centre) + 0.5 * np.eye(x.shape[1]), (x - centre).T @ (y - y.mean()))
+        pred = y.mean() + (design(future) - centre) @ coef
         return pd.DataFrame({"categoria": pdf["categoria"].iloc[0],
                              "anio": (future // 12).astype("int32"),
                              "mes": (future % 12 + 1).astype("int32"),
@@ -150,6 +143,8 @@ def monthly_sales_forecast(m: SalesModel, horizon: int = 12) -> DataFrame:
     cats = m.dim_producto().where(F.col("categoria").isNotNull()).select("codigo_producto", "categoria")
     monthly = lines.join(cats, "codigo_producto").groupBy("categoria", "_m").agg(
         F.sum("ventas").cast("double").alias("ventas"))
+    # One row per category and month: a small window.
+    monthly = monthly.withColumn("_end", F.max("_m").over(Window.partitionBy()))
     return monthly.groupBy("categoria").applyInPandas(forecaster(horizon),
                                                      FORECAST_SCHEMA)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vivero.functions.money import line_total, money_sum, money_sum0, ratio
 from vivero.functions.text import clean_text, clean_upper, norm_code, strip_space
 from vivero.functions.sql_text import clean_sql, code_sql, trim_sql
+from vivero.operators.skew import salted_join
 from vivero.sources.schemas import SUM_MONEY
 from vivero.plans.facts import DIM_PRODUCTO_SQL, LATEST_ORDERS_SQL, SALES_LINES_SQL, SalesModel
 
@@ -117,7 +118,8 @@ def category_mix_by_country(m: SalesModel) -> DataFrame:
     per_cp = m.lines().groupBy("anio", "codigo_cliente", "codigo_producto").agg(
         money_sum("total_linea").alias("ventas"))
     cats = m.dim_producto().select("codigo_producto", "categoria")
-    per_cc = per_cp.join(cats, "codigo_producto", "left").groupBy(
+    per_cc = salted_join(per_cp, cats, "codigo_producto", "left", hot=m.hot_products(),
+                         seed_cols=["anio", "codigo_cliente"]).groupBy(
         "anio", "codigo_cliente", "categoria").agg(money_sum("ventas").alias("ventas"))
     geo = m.src.cliente.select("codigo_cliente", clean_upper("pais").alias("pais"))
     per_country = per_cc.join(geo, "codigo_cliente", "left").groupBy(

@@ -15,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from vivero.functions.money import line_total, money_sum
 from vivero.functions.text import norm_code
 from vivero.operators.history import build_versions, key_versions, rekey_versions
+from vivero.operators.skew import broadcast_if_small
 from vivero.operators.upsert import LatestTable, RunLog
 from vivero.plans.dimensions import HISTORY_START
 from vivero.plans.facts import latest_orders
 from vivero.plans.history import HISTORY_COLUMNS, TRACKED, clean_changes, first_versions
+from vivero.session import stored
 from vivero.sources.schemas import EXTRACT_SCHEMAS
 from vivero.streaming.feeds import latest_per_key, read_batches, read_feed, write_batch
 
@@ -115,8 +117,8 @@ def start_sales_by_day_category(spark: SparkSession, feed_dir: str, pedido: Data
     """Daily sales per category from the order-line feed.  The latest order
     versions and the product categories are fixed lookups joined to the
     stream; the aggregate is logged per batch in update mode."""
-    orders = latest_orders(pedido, ["fecha_pedido"]).drop("actualizado")
-    cats = dim_producto.select("codigo_producto", "categoria")
+    orders = stored(latest_orders(pedido, ["fecha_pedido"]).drop("actualizado"), "order-dates")
+    cats = broadcast_if_small(dim_producto.select("codigo_producto", "categoria"))
     lines = read_feed(spark, feed_dir, "detalle_pedido", files_per_batch).select(
         "codigo_pedido", norm_code("codigo_producto").alias("codigo_producto"), "cantidad",
         line_total().alias("total_linea"))
