@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vivero.jobs.mart import model
-from vivero.plans import customers, payments, sales
+from vivero.plans import closing, customers, payments, sales
 
 
 def sales_by_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,6 +100,16 @@ def sales_vs_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.sales_vs_payments(model(spark, source_dir))
 
 
+def payment_matching(spark: SparkSession, source_dir: str, dias: int = 90) -> DataFrame:
+    """Per order: the payments that belong to it and the days until the first and last of them."""
+    return closing.payment_matching(model(spark, source_dir), dias)
+
+
+def month_end_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales and payments as known when it ended, against what is known now."""
+    return closing.month_end_restatement(model(spark, source_dir))
+
+
 def customer_credit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: amount owed on non-rejected orders less payments, against the credit limit, flagging customers over it."""
     return customers.customer_credit_exposure(model(spark, source_dir))

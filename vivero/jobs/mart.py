@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vivero.functions.text import norm_code
 from vivero.operators.keys import assign_surrogate_keys
 from vivero.operators.skew import salted_join
-from vivero.plans import checks, cleaning
+from vivero.plans import checks, cleaning, countries
 from vivero.plans.dimensions import dim_tiempo_dense as dense_calendar
 from vivero.plans.facts import SalesModel, join_lines_to_orders as lines_with_orders
 from vivero.plans.mart import (BuildInterrupted, build_star_mart as _build, mart_summary,
@@ -51,6 +51,11 @@ def clean_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_customers(Source(spark, source_dir).cliente)
 
 
+def correct_customer_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's country by one name, whatever spelling or language the extract has."""
+    return countries.correct_customer_countries(Source(spark, source_dir).cliente)
+
+
 def clean_product_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product records with cleaned text and trimmed, upper-cased codes."""
     return cleaning.clean_products(Source(spark, source_dir).producto)

@@ -9,6 +9,7 @@ partial build; a build that stopped part-way is simply rebuilt.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vivero.functions.money import line_total, money_sum0
 from vivero.operators.report import checks, one_row, raise_on_failure
-from vivero.plans.dimensions import EVENT_DATES_SQL
+from vivero.plans.dimensions import EVENT_DATES_SQL, HISTORY_START
 from vivero.plans.facts import (DIM_CATEGORIA_SQL, DIM_CLIENTE_SQL, DIM_PRODUCTO_SQL, FACT_PAGOS_COLUMNS,
                                 FACT_PAGOS_SQL, FACT_VENTAS_COLUMNS, FACT_VENTAS_SQL, PAYMENTS_SQL, SalesModel)
 from vivero.sources.extracts import Source
@@ -95,7 +96,9 @@ def load_report(src: Source, mart: dict[str, DataFrame]) -> DataFrame:
     fp = mart["fact_pagos"].agg(
         F.count(F.lit(1)).alias("a_pays"), money_sum0("total").alias("a_paid"),
         F.count(F.when(F.col("cliente_sk").isNull(), 1)).alias("_p_unres_cust"))
-    dims = one_row(mart["dim_cliente"].agg(F.count(F.lit(1)).alias("a_cust")),
+    # A customer has one version from the start of the history, and may have later ones.
+    first = mart["dim_cliente"].where(F.col("fecha_ini") == F.lit(HISTORY_START))
+    dims = one_row(first.agg(F.count(F.lit(1)).alias("a_cust")),
                    mart["dim_producto"].agg(F.count(F.lit(1)).alias("a_prod")),
                    mart["dim_categoria"].agg(F.count(F.lit(1)).alias("a_cat")))
     row = one_row(lines, pays, masters, fv, fp, dims).select(
@@ -115,23 +118,23 @@ def load_report(src: Source, mart: dict[str, DataFrame]) -> DataFrame:
     ], "decimal(38,2)")
 
 
-def build_star_mart(src: Source, mart_root: str, strict: bool = True,
-                    stop_after: int | None = None) -> tuple[DataFrame, TableSet]:
+def build_star_mart(src: Source, mart_root: str, strict: bool = True, stop_after: int | None = None,
+                    model: SalesModel | None = None, tolerated: Sequence[str] = ()) -> tuple[DataFrame, TableSet]:
     """Full rebuild into a fresh run folder, validation, then publication.
 
     The report is computed from the written tables.  A strict build that
-    fails a check raises after writing and is not published; a non-strict
-    build is published with its report in the manifest.
+    fails a check not named in ``tolerated`` raises after writing and is not
+    published; a non-strict build is published with its report in the
+    manifest.  ``model`` builds the tables (by default those of a first load).
     """
     tables = TableSet(src.spark, mart_root)
     run_dir = tables.new_run_dir()
-    m = SalesModel(src)
-    paths = write_mart(m, run_dir, stop_after=stop_after)
+    paths = write_mart(model or SalesModel(src), run_dir, stop_after=stop_after)
     mart = {n: read_mart_table(src.spark, n, p) for n, p in paths.items()}
     report = load_report(src, mart).cache()
     failed = report.where(~F.col("ok")).count()
     if strict and failed:
-        raise_on_failure(report)
+        raise_on_failure(report.where(~F.col("check_name").isin(list(tolerated))) if tolerated else report)
     tables.publish(paths, {"run_dir": run_dir, "failed_checks": failed})
     return report, tables
 
