@@ -13,22 +13,11 @@ from vivero.operators.keys import assign_surrogate_keys, count_smaller
 from vivero.operators.report import CheckFailed
 from vivero.operators.skew import salted_join
 from vivero.plans import mart, refresh
-from vivero.plans.facts import FACT_PAGOS_SQL, SALES_LINES_SQL
-from vivero.plans.history import APPLY_CUSTOMER_CHANGES_SQL, apply_customer_changes
+from vivero.plans.history import apply_customer_changes
 from vivero.session import new_work_dir, stored
 from vivero.sources.extracts import Source, Tables
 from vivero.sources.schemas import EXTRACTS
 
-SALES_BY_CUSTOMER_VERSION_SQL = f"""WITH h AS ({APPLY_CUSTOMER_CHANGES_SQL}),
-f AS (SELECT codigo_cliente, fecha_pedido AS fecha, 1 AS l, total_linea AS v, 0 AS n, 0 AS p FROM ({SALES_LINES_SQL})
-      UNION ALL SELECT codigo_cliente, fecha_pago, 0, 0, 1, total FROM ({FACT_PAGOS_SQL}))
-SELECT h.codigo_cliente, h.fecha_ini, h.fecha_fin, h.vigente, CAST(coalesce(sum(l), 0) AS BIGINT) AS lineas,
-  CAST(coalesce(sum(v), 0) AS DECIMAL(38,2)) AS ventas, CAST(coalesce(sum(n), 0) AS BIGINT) AS num_pagos,
-  CAST(coalesce(sum(p), 0) AS DECIMAL(38,2)) AS pagos
-FROM h FULL JOIN f ON f.codigo_cliente = h.codigo_cliente AND h.fecha_ini <= f.fecha
-  AND (h.fecha_fin IS NULL OR f.fecha < h.fecha_fin)
-GROUP BY 1, 2, 3, 4"""
-
 
 def _part(src: Source, **conditions: str) -> Tables:
     return Tables(src.spark, {n: src[n].where(conditions.get(n, "true")) for n in EXTRACTS})
@@ -58,7 +47,7 @@ def test_refresh_keeps_keys_and_ties_facts_to_the_version_of_their_date(spark, s
         assert len(new) > len(old) > 0 and len(set(new.values())) == len(new)
         assert {k: new[k] for k in old} == old
     got = rows_of_spark(refresh.sales_by_customer_version(second).drop("cliente_sk"))
-    assert got == rows_of_sql(duck(small_dir), SALES_BY_CUSTOMER_VERSION_SQL)
+    assert got == rows_of_sql(duck(small_dir), refresh.SALES_BY_CUSTOMER_VERSION_SQL)
 
 
 def test_refresh_with_wrong_totals_publishes_nothing(spark, monkeypatch):
@@ -83,8 +72,11 @@ def test_thousands_of_ranges_number_rows_without_gaps(spark):
 def test_rows_without_a_key_are_spread_over_tasks(spark):
     left = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("k"))
     right = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    joined = salted_join(left, right.hint("merge"), "k", "left", seed_cols=["id"])
-    assert rows_of_spark(joined.select("id", "k", "v")) == rows_of_spark(left.join(right, "k", "left").select("id", "k", "v"))
-    tasks = joined.where("k is null").select(F.spark_partition_id().alias("task")).distinct().count()
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "_rsalt" in plan and tasks >= 1
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small partitions are put together
+    try:
+        joined = salted_join(left, right.hint("merge"), "k", "left", seed_cols=["id"]).select("id", "k", "v")
+        assert rows_of_spark(joined) == rows_of_spark(left.join(right, "k", "left").select("id", "k", "v"))
+        by_task = joined.withColumn("task", F.spark_partition_id()).where("k is null").groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r["count"] for r in by_task) < 1500

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from vivero.functions.money import money_sum, money_sum0
 from vivero.operators.history import as_of
 from vivero.operators.keys import keep_keys
-from vivero.plans.facts import SalesModel
-from vivero.plans.history import apply_customer_changes
+from vivero.plans.facts import FACT_PAGOS_SQL, SALES_LINES_SQL, SalesModel
+from vivero.plans.history import APPLY_CUSTOMER_CHANGES_SQL, apply_customer_changes
 from vivero.plans.mart import build_star_mart, published_mart
 from vivero.sources.extracts import Source
 from vivero.sources.storage import TableSet
@@ -81,3 +81,15 @@ def sales_by_customer_version(mart: dict[str, DataFrame]) -> DataFrame:
         *versions.columns,
         F.coalesce("lineas", F.lit(0)).cast("bigint").alias("lineas"), F.coalesce("ventas", none).alias("ventas"),
         F.coalesce("num_pagos", F.lit(0)).cast("bigint").alias("num_pagos"), F.coalesce("pagos", none).alias("pagos"))
+
+
+# Reference SQL (DuckDB), without the surrogate keys, which depend on earlier loads.
+SALES_BY_CUSTOMER_VERSION_SQL = f"""WITH h AS ({APPLY_CUSTOMER_CHANGES_SQL}),
+f AS (SELECT codigo_cliente, fecha_pedido AS fecha, 1 AS l, total_linea AS v, 0 AS n, 0 AS p FROM ({SALES_LINES_SQL})
+      UNION ALL SELECT codigo_cliente, fecha_pago, 0, 0, 1, total FROM ({FACT_PAGOS_SQL}))
+SELECT h.codigo_cliente, h.fecha_ini, h.fecha_fin, h.vigente, CAST(coalesce(sum(l), 0) AS BIGINT) AS lineas,
+  CAST(coalesce(sum(v), 0) AS DECIMAL(38,2)) AS ventas, CAST(coalesce(sum(n), 0) AS BIGINT) AS num_pagos,
+  CAST(coalesce(sum(p), 0) AS DECIMAL(38,2)) AS pagos
+FROM h FULL JOIN f ON f.codigo_cliente = h.codigo_cliente AND h.fecha_ini <= f.fecha
+  AND (h.fecha_fin IS NULL OR f.fecha < h.fecha_fin)
+GROUP BY 1, 2, 3, 4"""
