@@ -61,8 +61,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources' words come near their targets."""
     docs = keyed(docs)
-    sizes = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    copies = mixing.mix(sizes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = mixing.mix(mixing.document_sizes(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return (docs.select("doc_id", "document").join(copies, "doc_id")
             .select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("document.*"))
 

@@ -39,8 +39,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix of 150 % of all words, weighted 3:1:2 by source, takes from each document."""
-    docs = read(spark, source_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    return mixing.mix(docs).select("doc_id", "size", "source_size", "target",
+    sizes = mixing.document_sizes(read(spark, source_dir, "documents"))
+    return mixing.mix(sizes).select("doc_id", "size", "source_size", "target",
                                    (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

@@ -32,6 +32,11 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORDS)), F.lit(0)).cast("long")
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """doc_id, source and size (words) of ``docs`` (doc_id, source, text), stored so that texts are read once."""
+    return stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
+
+
 def uniform(seed: int, *cols: Column) -> Column:
     """A number in (0, 1) that depends only on the seed and the values, so reruns agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 12)
