@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tables import hand_fixture
 from vivero.operators.report import CheckFailed
 from vivero.operators.upsert import LatestTable
-from vivero.plans import checks, incremental, mart
+from vivero.plans import checks, incremental, mart, quarantine
 from vivero.plans.facts import SalesModel
 from vivero.session import new_work_dir
 from vivero.sources.extracts import Source, Tables
@@ -111,3 +111,37 @@ def test_run_etl_publishes_and_strict_run_raises(spark, small_dir):
     assert {r.check_name for r in report.collect()} >= {"lines_count", "sales_total", "payments_total"}
     with pytest.raises(CheckFailed):
         run_etl(spark, small_dir, new_work_dir(spark, "test-etl-strict"), strict=True)
+
+
+def test_unresolved_fact_rows_are_held_back_with_reasons(spark):
+    src, root = hand_fixture(spark), new_work_dir(spark, "test-resolved")
+    for _ in range(2):                  # a rerun replaces the tables
+        report, published = quarantine.load_resolved_mart(src, root)
+        assert [tuple(map(str, r)) for r in report.orderBy("table_name").collect()] == [
+            ("fact_pagos", "3", "3", "0", "48.00", "48.00", "0.00"),
+            ("fact_ventas", "5", "4", "1", "92.00", "83.00", "9.00")]
+        tables = mart.published_mart(published)
+        assert tables["fact_ventas"].count() == 4
+        assert [(r.codigo_pedido, r.motivos) for r in tables["fact_ventas_cuarentena"].collect()] == [
+            (102, ["producto_sk is missing"])]
+
+
+def test_facts_that_do_not_add_up_are_not_published(spark, monkeypatch):
+    src, root = hand_fixture(spark), new_work_dir(spark, "test-resolved-wrong")
+    full = quarantine.ResolvedModel.fact_pagos
+    monkeypatch.setattr(quarantine.ResolvedModel, "fact_pagos", lambda self: full(self).where("id_transaccion != 'P2'"))
+    with pytest.raises(CheckFailed):
+        quarantine.load_resolved_mart(src, root)
+    from vivero.sources.storage import TableSet
+    assert TableSet(spark, root).version() is None
+
+
+def test_staging_again_replaces_the_tables_and_deletes_nothing(spark, small_dir, tmp_path):
+    from vivero.sources.staging import stage_extracts
+    from vivero.sources.storage import TableSet
+    root = str(tmp_path / "staging")
+    _, first = stage_extracts(spark, small_dir, root, ["categoria"])
+    before = TableSet(spark, root).manifest()[0]
+    stage_extracts(spark, small_dir, root, ["categoria"])
+    assert TableSet(spark, root).manifest()[0]["categoria"] != before["categoria"]
+    assert TableSet(spark, root).read("categoria").count() == first.categoria.count() == 12

@@ -156,6 +156,22 @@ def test_jdbc_extract_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
 
 
+def test_database_tables_must_have_the_declared_columns(spark):
+    from vivero.sources.extracts import SchemaMismatch, as_declared
+    table = spark.sql("SELECT 'A' AS CATEGORIA, 'b' AS DESCRIPCION_TEXTO, NULL AS DESCRIPCION_HTML, 'c' AS IMAGEN")
+    assert as_declared(table, "categoria").first().asDict() == {
+        "categoria": "A", "descripcion_texto": "b", "descripcion_html": None, "imagen": "c"}
+    for wrong in (table.drop("IMAGEN"), table.selectExpr("*", "1 AS extra")):
+        with pytest.raises(SchemaMismatch):
+            as_declared(wrong, "categoria")
+    lines = "SELECT {} AS codigo_pedido, 1 AS numero_linea, 'X' AS codigo_producto, '2' AS cantidad, 1.5 AS precio_unidad"
+    assert as_declared(spark.sql(lines.format(7)), "detalle_pedido").first().cantidad == 2
+    with pytest.raises(SchemaMismatch):
+        as_declared(spark.sql(lines.format("array(7)")), "detalle_pedido")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        as_declared(spark.sql(lines.format("'seven'")), "detalle_pedido").collect()
+
+
 def test_rank_by_value_equals_rank_with_a_hot_value(spark):
     from vivero.operators.keys import rank_by_value
     rnd = random.Random(21)

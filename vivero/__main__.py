@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vivero", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
-    parser.add_argument("--out", help="folder for the result (run_etl: target folder)")
+    parser.add_argument("--out", help="new folder for the result (run_etl: target folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--no-strict", action="store_true",
                         help="run_etl: publish the mart even if a check fails, and report the checks")
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     result = available[args.job](spark, args.source_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -7,18 +7,20 @@ session's checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivero.functions.text import norm_code
 from vivero.operators.keys import assign_surrogate_keys
 from vivero.operators.skew import salted_join
-from vivero.plans import checks, cleaning, countries
+from vivero.plans import checks, cleaning, countries, quarantine
 from vivero.plans.dimensions import dim_tiempo_dense as dense_calendar
 from vivero.plans.facts import SalesModel, join_lines_to_orders as lines_with_orders
 from vivero.plans.mart import (BuildInterrupted, build_star_mart as _build, mart_summary,
                                published_mart)
-from vivero.session import new_work_dir
+from vivero.session import checkpoint_root, new_work_dir
 from vivero.sources.extracts import Source
 from vivero.sources.staging import stage_extracts
 from vivero.sources.storage import TableSet
@@ -42,7 +44,8 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
 
 def stage_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the seven extracts unchanged into staging tables; one row per table with rows read and rows written."""
-    report, _ = stage_extracts(spark, source_dir, new_work_dir(spark, "staging"))
+    source = hashlib.sha256(source_dir.encode()).hexdigest()[:12]
+    report, _ = stage_extracts(spark, source_dir, f"{checkpoint_root(spark)}/vivero/staging-of-{source}")
     return report
 
 
@@ -146,6 +149,14 @@ def build_star_mart(spark: SparkSession, source_dir: str, strict: bool = False)
     return report
 
 
+def load_mart_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage and build a mart whose facts resolve in full; per fact, the rows and totals of source, fact and quarantine."""
+    work = new_work_dir(spark, "resolved")
+    _, staged = stage_extracts(spark, source_dir, f"{work}/staging")
+    report, _ = quarantine.load_resolved_mart(staged, f"{work}/mart")
+    return report
+
+
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record counts after a full load: source against staging and staged rows against the mart tables."""
     staged, _, tables = _staged_build(spark, source_dir)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vivero.operators.conform import conform_columns
 from vivero.sources.schemas import EXTRACT_SCHEMAS
 
 
@@ -67,6 +68,23 @@ class Tables(Source):
         self._tables = dict(tables)
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """A database table in the shape that extract ``name`` has in Parquet.
+
+    Databases differ in the case of column names and in their number and text
+    types, so names are matched without case and values are cast.  A missing or
+    unknown column, or a type that Spark can't cast, raises ``SchemaMismatch``;
+    a value that does not fit its declared type fails the job that reads it.
+    """
+    declared, found = EXTRACT_SCHEMAS[name], {c.lower(): c for c in df.columns}
+    if sorted(found) != sorted(f.name.lower() for f in declared) or len(found) < len(df.columns):
+        raise SchemaMismatch(f"{name}: columns {df.columns} differ from declared {declared.names}")
+    try:
+        return df.select(*[F.col(found[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared])
+    except AnalysisException as error:
+        raise SchemaMismatch(f"{name}: {error}") from error
+
+
 def read_jdbc_extract(spark: SparkSession, url: str, name: str, table: str | None = None,
                       partition_column: str | None = None, lower_bound: int | None = None,
                       upper_bound: int | None = None, num_partitions: int | None = None,
@@ -74,9 +92,7 @@ def read_jdbc_extract(spark: SparkSession, url: str, name: str, table: str | Non
     """Read one extract straight from the order-entry database over JDBC.
 
     With ``partition_column`` and bounds, Spark opens ``num_partitions``
-    connections, each reading one range of that numeric column.  The rows are
-    conformed to the declared schema (names and types), so the rest of the
-    library sees the same shape as from Parquet.
+    connections, each reading one range of that numeric column.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
     for k, v in (properties or {}).items():
@@ -85,7 +101,4 @@ def read_jdbc_extract(spark: SparkSession, url: str, name: str, table: str | Non
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
-    df = reader.load()
-    lower = {c.lower(): c for c in df.columns}
-    mapping = {f.name: lower[f.name.lower()] for f in EXTRACT_SCHEMAS[name].fields if f.name.lower() in lower}
-    return conform_columns(df, mapping, EXTRACT_SCHEMAS[name])
+    return as_declared(reader.load(), name)

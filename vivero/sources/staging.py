@@ -14,18 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivero.sources.extracts import EXTRACT_SCHEMAS, Tables, read_extract
 from vivero.sources.schemas import EXTRACTS
+from vivero.sources.storage import TableSet
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
 
 def stage_extracts(spark: SparkSession, source_dir: str, staging_dir: str,
                    tables: Sequence[str] = EXTRACTS) -> tuple[DataFrame, Tables]:
-    """Write every extract to ``staging_dir/<table>`` (replacing earlier
-    copies) and return the per-table report and the staged tables."""
+    """Copy every extract to a new folder under ``staging_dir``; return the
+    per-table report and the staged tables.
+
+    The copies replace those of earlier runs for all who read the table set
+    at ``staging_dir``, once they are complete; no file is deleted."""
+    published = TableSet(spark, staging_dir)
+    run_dir = published.new_run_dir()
+
     def stage(name: str) -> tuple[tuple[str, int, int], DataFrame]:
         df = read_extract(spark, source_dir, name)
-        path = f"{staging_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{run_dir}/{name}"
+        df.write.parquet(path)
         back = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(path)
         return (name, df.count(), back.count()), back
 
@@ -35,6 +42,7 @@ def stage_extracts(spark: SparkSession, source_dir: str, staging_dir: str,
         done = list(pool.map(stage, tables))
     rows = [r for r, _ in done]
     staged = {r[0]: back for r, back in done}
+    published.publish({name: f"{run_dir}/{name}" for name in tables})
     # Seven rows of counts: built on the driver, nothing data-sized passes through it.
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     return report, Tables(spark, staged)
