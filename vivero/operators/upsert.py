@@ -82,11 +82,11 @@ class LatestTable:
 
     def merge(self, batch: DataFrame, meta: dict | None = None) -> None:
         newest = latest_by(batch, self.keys, self.version_col).select(*batch.columns)
-        stored = self.current()
-        if stored is not None:
-            # Only the stored rows of keys in the batch are compared.
-            mine = stored.join(newest.select(*self.keys), self.keys, "left_semi") \
-                .select(*self.keys, F.col(self.version_col).alias("_stored"))
+        rows = self.log.read()
+        if rows is not None:
+            # Keys and versions decide alone, so no other stored column is read.
+            mine = (rows.select(*self.keys, self.version_col).join(newest.select(*self.keys), self.keys, "left_semi")
+                    .groupBy(*self.keys).agg(F.max(self.version_col).alias("_stored")))
             newest = newest.join(mine, self.keys, "left").where(
                 F.col("_stored").isNull() | (F.col(self.version_col) > F.col("_stored"))).drop("_stored")
         runs, state = self.log.state()
