@@ -52,6 +52,16 @@ def test_quality_counts_and_frequent_lines(spark):
     assert kept == {0: True, 1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: True}
 
 
+def test_frequent_lines_follow_the_size_of_the_host(spark):
+    shared = " ".join(f"menu{i}" for i in range(30))
+    own = lambda i: " ".join(f"w{i}_{k}" for k in range(25))
+    # Eight documents of each host hold the line: a fifth of the small one, a twenty-fifth of the large one.
+    hosts = ["small"] * 40 + ["large"] * 200
+    held = {*range(8), *range(40, 48)}
+    docs = documents(spark, [f"{shared}\n{i}" if i in held else own(i) for i in range(240)], lambda i: hosts[i])
+    assert {r.doc_id for r in line_quality.judge(docs).collect() if not r.kept} == set(range(1, 8))
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "c", None]), rng.randint(0, 50)) for i in range(3000)] + [(9999, "empty", 0)]

@@ -2,8 +2,8 @@
 
 Boilerplate shows in lines that many documents of one host share.  Lines are
 normalised and hashed, the distinct documents holding each line are counted per
-host, lines above the limit are taken away, and documents with too little left
-are rejected.  Rules on single documents (length, repetition) come first.
+host, lines in too large a share of them are taken away, and documents with too
+little left are rejected.  Rules on single documents (length, repetition) come first.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from vivero.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
-#: A line in more distinct documents of its host than this is boilerplate.
-MOST_DOCUMENTS = 1000
+#: A line in more than this share of its host's distinct documents is boilerplate ...
+MOST_SHARE = 0.05
+#: ... if more documents than this hold it, so that a few chance repeats on a small host don't count.
+MOST_DOCUMENTS = 5
 #: A document is depleted if fewer words than this are left ...
 LEAST_WORDS = 20
 #: ... or less than this share of its words.
@@ -76,19 +78,24 @@ def measured(docs: DataFrame, phrase_length: int = 8) -> DataFrame:
                                                      F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("lines"))
 
 
-def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
-    """Lines that over ``most_documents`` distinct documents of a host hold, and the first document's id.
+def frequent_lines(documents: DataFrame, lines: DataFrame, most_documents: int, most_share: float) -> DataFrame:
+    """Lines that many distinct documents of a host hold, and the first document's id.
 
-    ``lines`` has doc_id, source, content (a hash of the whole text) and line.
-    Exact copies of a text count as one document.
+    These are over ``most_documents`` and over ``most_share`` of the host's.
+    ``documents`` has source and content (a hash of the whole text), ``lines``
+    also doc_id and line.  Exact copies of a text count as one document.
     """
-    return (lines.groupBy("source", "line", "content").agg(F.min("doc_id").alias("first_id"))
-            .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("first_id").alias("first_id"))
-            .where(F.col("documents") > most_documents))
+    hosts = (documents.select("source", "content").distinct().groupBy(F.col("source").alias("host"))
+             .agg(F.count(F.lit(1)).alias("host_documents")))
+    repeated = (lines.groupBy("source", "line", "content").agg(F.min("doc_id").alias("first_id"))
+                .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("first_id").alias("first_id"))
+                .where(F.col("documents") > most_documents))
+    return (repeated.join(hosts, F.col("source").eqNullSafe(F.col("host")))
+            .where(F.col("documents") > most_share * F.col("host_documents")).select("host", "line", "first_id"))
 
 
 def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_words: int = LEAST_WORDS,
-          least_share: float = LEAST_SHARE, most_repeated: int = 30) -> DataFrame:
+          least_share: float = LEAST_SHARE, most_repeated: int = 30, most_share: float = MOST_SHARE) -> DataFrame:
     """The counts of each document of ``docs`` (doc_id, source, text) and whether to keep it.
 
     ``base_failed`` marks documents under ``least_words`` words or with more
@@ -104,8 +111,8 @@ def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_words: in
     documents = stored(measured(docs), "line-quality")
     lines = documents.select("doc_id", "source", "content", F.explode("lines").alias("l")).select(
         "doc_id", "source", "content", "l.line", "l.words")
-    frequent = stored(frequent_lines(lines, most_documents).select(
-        F.col("source").alias("host"), F.col("line").alias("frequent"), "first_id"), "frequent-lines")
+    frequent = stored(frequent_lines(documents, lines, most_documents, most_share).withColumnRenamed("line", "frequent"),
+                      "frequent-lines")
     same = (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("host"))
     if frequent.count() <= BROADCAST_ROWS:
         found = lines.join(F.broadcast(frequent), same)
