@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, near_duplicates, passages, personal_data, phrase_index, secret_formats, token_rollups, warc, wavelet
+from vivero.llm import (line_quality, mixing, near_duplicates, ngram_scores, passages, personal_data, phrase_index, secret_formats,
+                        source_audit, token_rollups, warc, wavelet)
 from vivero.session import new_work_dir, stored
 
 
@@ -92,3 +93,14 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in each document, by patterns and by the formats of what these found."""
     docs = read(spark, source_dir, "documents")
     return secret_formats.find_secrets(docs, secret_formats.labelled_values(docs))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and which terms set each apart."""
+    return source_audit.audit_sources(read(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probabilities of all documents, by a model that a seventh of them had no part in."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 7
+    return ngram_scores.score_texts(read(spark, source_dir, "documents").withColumn("held_out", fold == 2))

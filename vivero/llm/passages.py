@@ -20,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivero.llm.packing import pack, unpack
 from vivero.llm.tokens import (SPACED_WORD, chunks, find_words, hash_phrases, hash_words, row_of, text_buffer,
                                within_rows)
 
@@ -38,26 +38,6 @@ FACTOR = "struct<start: int, length: int, source_id: bigint, source_start: int>"
 FACTOR_SCHEMA = f"own_id bigint, own_content bigint, factors array<{FACTOR}>"
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of whole numbers: sizes first, then each as differences of neighbours, byte by byte."""
-    parts = [np.array([len(arrays), *map(len, arrays)], dtype=np.int64).tobytes()]
-    for x in arrays:
-        steps = np.diff(x.astype(np.int64), prepend=np.int64(0))
-        parts.append(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(parts))
-
-
-def _unpack(data: bytes) -> list[np.ndarray]:
-    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
-    n = int(raw[:8].view(np.int64)[0])
-    sizes, at, out = raw[8:8 + 8 * n].view(np.int64), 8 + 8 * n, []
-    for size in sizes.tolist():
-        steps = np.ascontiguousarray(raw[at:at + 8 * size].reshape(8, size).T).view(np.int64).reshape(size)
-        out.append(np.cumsum(steps))
-        at += 8 * size
-    return out
-
-
 def _messages(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -89,7 +69,7 @@ def _index_blocks(parts: int, length: int, block_bytes: int):
             copy, origin = np.flatnonzero(later), source[later]
             content = batch.column("content").to_numpy(zero_copy_only=False)
             yield _messages([(block % parts, block, True, content.tobytes(),
-                              _pack(ids, row[copy], place[copy], ids[row[origin]], place[origin] - place[copy]))])
+                              pack(ids, row[copy], place[copy], ids[row[origin]], place[origin] - place[copy]))])
             sent = np.flatnonzero(~later)
             part = ((phrases[sent] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
             sent = sent[np.argsort(part, kind="stable")]
@@ -101,7 +81,7 @@ def _index_blocks(parts: int, length: int, block_bytes: int):
                     # The part says what the highest byte would, so seven bytes are sent.
                     short = phrases[mine].view(np.uint8).reshape(-1, 8)[:, :7]
                     held, many = np.unique(row[mine], return_counts=True)
-                    rows.append((p, block, False, short.tobytes(), _pack(held, ids[held], many, place[mine])))
+                    rows.append((p, block, False, short.tobytes(), pack(held, ids[held], many, place[mine])))
             if rows:
                 yield _messages(rows)
             block += 1
@@ -119,7 +99,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = np.frombuffer(message["hashes"], dtype=np.uint8).reshape(-1, 7)
         full = np.zeros((len(short), 8), dtype=np.uint8)
         full[:, :7] = short
-        held, ids, many, place = _unpack(message["rest"])
+        held, ids, many, place = unpack(message["rest"])
         blocks.append(message["block"])
         hashes.append(full.view(np.uint64).reshape(-1))
         columns.append((np.repeat(held, many).astype(np.int32), np.repeat(ids, many), place.astype(np.int32)))
@@ -148,7 +128,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(blocks):
         c, s = copy[cuts[number]:cuts[number + 1]], source[cuts[number]:cuts[number + 1]]
         if len(c):
-            yield _messages([(0, block, False, b"", _pack(row[c], place[c], ids[s], place[s] - place[c]))])
+            yield _messages([(0, block, False, b"", pack(row[c], place[c], ids[s], place[s] - place[c]))])
 
 
 def parse_factors(place: np.ndarray, source_id: np.ndarray, shift: np.ndarray, length: int) -> list[dict]:
@@ -174,7 +154,7 @@ def _gather(length: int):
     def run(group: pa.Table) -> pa.Table:
         found = []
         for message in group.to_pylist():
-            arrays = _unpack(message["rest"])
+            arrays = unpack(message["rest"])
             if message["own"]:
                 ids, *arrays = arrays
                 content = np.frombuffer(message["hashes"], dtype=np.int64)

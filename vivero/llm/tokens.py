@@ -15,8 +15,6 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 CHUNK_BYTES = 4 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -47,19 +45,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_powers = np.ones((2, 1), dtype=np.uint64)
+_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+_factors = np.zeros(0, dtype=np.uint64)
 
 
-def _power_table(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base and of its inverse."""
-    global _powers
-    if _powers.shape[1] < n:
-        n = max(n, PIECE_BYTES + 1)
-        steps = np.ones((2, n), dtype=np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, _BASE_INVERSE
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers
+def _place_factors(n: int) -> np.ndarray:
+    """At least ``n`` odd numbers without a rule between them, one for each place in a word."""
+    global _factors
+    if len(_factors) < n:
+        _factors = mix(np.arange(1 << 32, (1 << 32) + 2 * n, dtype=np.uint64)) | np.uint64(1)
+    return _factors
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,18 +99,25 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, after mapping each byte by ``fold`` if given."""
+    """A 64-bit hash of each word's bytes, after mapping each byte by ``fold`` if given.
+
+    Each byte is scrambled together with its place in the word before the sum
+    is taken, so words made of the same letters in another order stay apart.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + PIECE_BYTES, side="right")))
         low, high = starts[first], ends[last - 1]
         piece = data[low:high] if fold is None else fold[data[low:high]]
-        powers = _power_table(len(piece) + 1)
-        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[piece] * powers[0, :len(piece)], out=sums[1:])
         a, b = starts[first:last] - low, ends[first:last] - low
-        out[first:last] = (sums[b] - sums[a]) * powers[1, a] + (b - a).astype(np.uint64)
+        # Counts up from 0 in each word; what lies between two words is not used.
+        place = np.arange(len(piece), dtype=np.int64) - np.repeat(a, np.diff(np.append(a, len(piece))))
+        parts = _BYTE_VALUE[piece] * _place_factors(int(place.max()) + 1)[place]
+        parts ^= parts >> np.uint64(32)
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(parts, out=sums[1:])
+        out[first:last] = sums[b] - sums[a] + (b - a).astype(np.uint64)
         first = last
     return mix(out)
 
