@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vivero.jobs.mart import model
-from vivero.plans import closing, customers, payments, sales
+from vivero.plans import closing, credit, customers, payments, purchasing, sales
 
 
 def sales_by_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,3 +155,18 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue products that appear on no order line, with their stock."""
     return customers.products_never_sold(model(spark, source_dir))
+
+
+def orders_over_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that left a customer owing more than the credit limit valid on the order date."""
+    return credit.orders_over_credit_limit(model(spark, source_dir))
+
+
+def reorder_proposal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose stock won't last for the coming weeks at their recent rate of sale, and how many to order."""
+    return purchasing.reorder_proposal(model(spark, source_dir))
+
+
+def price_sensitivity_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly the quantity ordered of each product reacts to its price."""
+    return purchasing.price_sensitivity_by_product(model(spark, source_dir))

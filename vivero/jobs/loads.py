@@ -60,6 +60,11 @@ def customer_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_version_as_of(model(spark, source_dir), _history(spark, source_dir))
 
 
+def customer_history_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All customer versions on two time axes: when they were valid, and when that was known."""
+    return history.customer_history_as_known(Source(spark, source_dir))
+
+
 def sales_by_city_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by the customer's country and city on the order date, against the customer's current location."""
     return history.sales_by_city_as_of_order(model(spark, source_dir), _history(spark, source_dir))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from vivero.functions.text import norm_code
 from vivero.operators.keys import assign_surrogate_keys
 from vivero.operators.skew import salted_join
-from vivero.plans import checks, cleaning, countries, quarantine
+from vivero.plans import checks, cleaning, countries, published, quarantine, refresh
 from vivero.plans.dimensions import dim_tiempo_dense as dense_calendar
 from vivero.plans.facts import SalesModel, join_lines_to_orders as lines_with_orders
 from vivero.plans.mart import (BuildInterrupted, build_star_mart as _build, mart_summary,
                                published_mart)
 from vivero.session import checkpoint_root, new_work_dir
-from vivero.sources.extracts import Source
+from vivero.sources.extracts import Source, Tables
 from vivero.sources.staging import stage_extracts
 from vivero.sources.storage import TableSet
 
@@ -157,22 +157,35 @@ def load_mart_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
     return report
 
 
+def shared_mart(spark: SparkSession, source_dir: str) -> tuple[Source, dict[str, DataFrame]]:
+    """The staged tables and the mart last published from ``source_dir``; both are built only if there are none yet."""
+    source = hashlib.sha256(source_dir.encode()).hexdigest()[:12]
+    root = f"{checkpoint_root(spark)}/vivero/mart-of-{source}"
+    staging, mart = TableSet(spark, f"{root}/staging"), TableSet(spark, f"{root}/mart")
+    if mart.version() is None:
+        run_etl(spark, source_dir, root, strict=False)
+    return Tables(spark, staging.tables()), published_mart(mart)
+
+
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record counts after a full load: source against staging and staged rows against the mart tables."""
-    staged, _, tables = _staged_build(spark, source_dir)
-    return checks.check_row_counts(Source(spark, source_dir), staged, published_mart(tables))
+    staged, mart = shared_mart(spark, source_dir)
+    return checks.check_row_counts(Source(spark, source_dir), staged, mart)
 
 
 def check_total_parity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit, sales and payment totals recomputed from staging against the mart facts, overall and per year."""
-    staged, _, tables = _staged_build(spark, source_dir)
-    return checks.check_total_parity(staged, published_mart(tables))
+    return checks.check_total_parity(*shared_mart(spark, source_dir))
 
 
 def check_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with unresolved dimension keys and dimension rows whose natural key repeats."""
-    _, _, tables = _staged_build(spark, source_dir)
-    return checks.check_keys(published_mart(tables))
+    return checks.check_keys(shared_mart(spark, source_dir)[1])
+
+
+def report_from_published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales against payments per quarter and customer country, read from the published mart."""
+    return published.sales_and_payments_by_quarter(shared_mart(spark, source_dir)[1])
 
 
 def rebuild_mart_after_interruption(spark: SparkSession, source_dir: str,
@@ -204,3 +217,15 @@ def run_etl(spark: SparkSession, source_dir: str, target_dir: str,
     _, staged = stage_extracts(spark, source_dir, f"{target_dir.rstrip('/')}/staging")
     report, tables = _build(staged, f"{target_dir.rstrip('/')}/mart", strict=strict)
     return tables, report
+
+
+def refresh_mart(spark: SparkSession, source_dir: str, target_dir: str) -> tuple[TableSet, DataFrame]:
+    """Bring the mart under ``target_dir`` (as ``run_etl`` lays it out) up to date with the extracts.
+
+    Customers keep their history and all rows their keys.  Readers see the new
+    mart once its counts and totals agree with staging; otherwise this raises
+    and they keep the one before.
+    """
+    _, staged = stage_extracts(spark, source_dir, f"{target_dir.rstrip('/')}/staging")
+    report, tables = refresh.refresh_mart(staged, f"{target_dir.rstrip('/')}/mart")
+    return tables, report

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform_columns(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType) -> DataFrame:
+def conform_columns(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType, strict: bool = False) -> DataFrame:
     """Select, rename and cast ``df`` into ``schema``.
 
     ``mapping`` maps each target column to a source column or SQL expression
     (missing targets are taken from the column of the same name).  Casts are
     ``try_cast``: a value that does not convert becomes NULL instead of
-    failing the job.  Target columns with no source become typed NULLs.
+    failing the job, unless ``strict``.  Target columns with no source become typed NULLs.
     """
     cols = []
     for f in schema.fields:
@@ -24,5 +24,5 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str], schema: T.StructT
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         else:
             expr = F.col(source) if source in df.columns else F.expr(source)
-            cols.append(expr.try_cast(f.dataType).alias(f.name))
+            cols.append((expr.cast(f.dataType) if strict else expr.try_cast(f.dataType)).alias(f.name))
     return df.select(*cols)

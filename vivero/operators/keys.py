@@ -86,15 +86,17 @@ def assign_surrogate_keys(df: DataFrame, natural_key: str | Sequence[str], sk: s
     return numbered.select(value.alias(sk), *df.columns)
 
 
-def keep_keys(df: DataFrame, published: DataFrame, natural_key: str | Sequence[str], sk: str, **kw) -> DataFrame:
+def keep_keys(df: DataFrame, published: DataFrame, natural_key: str | Sequence[str], sk: str,
+              used: int = 0, **kw) -> DataFrame:
     """Rows of ``df`` with the surrogate key that ``published`` gives their
-    natural key; rows not published yet get keys above all published ones."""
+    natural key; rows not published yet get keys above all published ones and
+    above ``used``, the highest key that was ever given."""
     keys = [natural_key] if isinstance(natural_key, str) else list(natural_key)
     rows = df.drop(sk)
     old = published.select(*keys, F.col(sk).alias("_old"))
     joined = stored(rows.join(old, keys, "left").select(*rows.columns, "_old"), "kept-keys")
     kept = joined.where(F.col("_old").isNotNull()).select(F.col("_old").alias(sk), *rows.columns)
-    top = published.agg(F.max(sk)).first()[0] or 0
+    top = max(used, published.agg(F.max(sk)).first()[0] or 0)
     fresh = assign_surrogate_keys(joined.where(F.col("_old").isNull()).drop("_old"), keys, sk, start=top + 1, **kw)
     return kept.unionByName(fresh)
 

@@ -15,6 +15,7 @@ from vivero.functions.money import money_sum
 from vivero.functions.text import clean_text
 from vivero.operators.history import as_of, build_versions, key_versions
 from vivero.operators.keys import keep_keys
+from vivero.operators.known import versions_as_known
 from vivero.plans.cleaning import clean_customers, credit_limit
 from vivero.plans.dimensions import HISTORY_START
 from vivero.functions.sql_text import clean_sql, limit_sql
@@ -43,17 +44,22 @@ def customer_versions(cliente: DataFrame, cliente_cambio: DataFrame) -> DataFram
                           "codigo_cliente", TRACKED, HISTORY_START)
 
 
-def apply_customer_changes(src: Source, published: DataFrame | None = None) -> DataFrame:
+def apply_customer_changes(src: Source, published: DataFrame | None = None, used: int = 0) -> DataFrame:
     """The history after all changes of ``src``.  Versions that ``published``
-    (an earlier history) holds keep their keys."""
+    (an earlier history) holds keep their keys; new ones get keys above ``used``."""
     versions = customer_versions(src.cliente, src.cliente_cambio)
     if published is None:
         keyed = key_versions(versions, "codigo_cliente", HISTORY_START)
     else:
-        keyed = keep_keys(versions, published, ["codigo_cliente", "fecha_ini"], "cliente_sk")
+        keyed = keep_keys(versions, published, ["codigo_cliente", "fecha_ini"], "cliente_sk", used)
     return keyed.select(*HISTORY_COLUMNS)
 
 
+def customer_history_as_known(src: Source) -> DataFrame:
+    """Every customer version that the history ever held, and from when to when it was known."""
+    return versions_as_known(first_versions(src.cliente), clean_changes(src.cliente_cambio), "codigo_cliente", TRACKED, HISTORY_START)
+
+
 def customer_version_as_of(m: SalesModel, history: DataFrame) -> DataFrame:
     # All lines of an order share its version, so it is looked up per order.
     orders = as_of(m.orders(), history, "codigo_cliente", "fecha_pedido", [*TRACKED, "cliente_sk"],
@@ -121,3 +127,25 @@ SALES_BY_CITY_AS_OF_ORDER_SQL = f"""SELECT upper(h.pais) AS pais, upper(h.ciudad
 {_AS_OF_SQL}
 LEFT JOIN (SELECT * FROM ({APPLY_CUSTOMER_CHANGES_SQL}) WHERE vigente) cur ON cur.codigo_cliente = l.codigo_cliente
 GROUP BY 1, 2"""
+
+# The history is built once for each moment at which one of the customer's changes was registered.
+CUSTOMER_HISTORY_AS_KNOWN_SQL = f"""WITH first AS (
+  SELECT codigo_cliente, {_TRACKED_SQL}, DATE '1900-01-01' AS eff, TIMESTAMP '0001-01-01' AS reg, CAST(-1 AS BIGINT) AS idc FROM cliente),
+ch AS (SELECT codigo_cliente, {_TRACKED_SQL}, greatest(fecha_efectiva, DATE '1900-01-01') AS eff, registrado AS reg, id_cambio AS idc
+       FROM (SELECT DISTINCT * FROM cliente_cambio) WHERE codigo_cliente IN (SELECT codigo_cliente FROM cliente)),
+e AS (SELECT * FROM first UNION ALL SELECT * FROM ch),
+m AS (SELECT codigo_cliente, reg AS t, lead(reg) OVER (PARTITION BY codigo_cliente ORDER BY reg) AS siguiente,
+             row_number() OVER (PARTITION BY codigo_cliente ORDER BY reg) AS n
+      FROM (SELECT DISTINCT codigo_cliente, reg FROM e)),
+d AS (SELECT e.*, m.t, m.siguiente, m.n FROM e JOIN m ON m.codigo_cliente = e.codigo_cliente AND e.reg <= m.t
+      QUALIFY row_number() OVER (PARTITION BY e.codigo_cliente, m.t, e.eff ORDER BY e.reg DESC, e.idc DESC) = 1),
+g AS (SELECT *, (nombre_cliente, ciudad, pais, limite_credito) IS DISTINCT FROM lag((nombre_cliente, ciudad, pais, limite_credito)) OVER w
+             OR row_number() OVER w = 1 AS abre
+      FROM d WINDOW w AS (PARTITION BY codigo_cliente, t ORDER BY eff)),
+v AS (SELECT *, lead(eff) OVER (PARTITION BY codigo_cliente, t ORDER BY eff) AS fin FROM g WHERE abre),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY codigo_cliente, eff, fin, nombre_cliente, ciudad, pais, limite_credito ORDER BY n) AS tramo
+      FROM v)
+SELECT codigo_cliente, nombre_cliente, ciudad, pais, limite_credito, eff AS fecha_ini, fin AS fecha_fin,
+  nullif(min(t), TIMESTAMP '0001-01-01') AS conocido_desde,
+  CASE WHEN NOT bool_or(siguiente IS NULL) THEN max(siguiente) END AS conocido_hasta
+FROM r GROUP BY codigo_cliente, nombre_cliente, ciudad, pais, limite_credito, eff, fin, tramo"""

@@ -135,10 +135,18 @@ def build_star_mart(src: Source, mart_root: str, strict: bool = True, stop_after
     failed = report.where(~F.col("ok")).count()
     if strict and failed:
         raise_on_failure(report.where(~F.col("check_name").isin(list(tolerated))) if tolerated else report)
-    tables.publish(paths, {"run_dir": run_dir, "failed_checks": failed})
+    tables.publish(paths, {"run_dir": run_dir, "failed_checks": failed, "highest_keys": highest_keys(mart, tables)})
     return report, tables
 
 
+def highest_keys(mart: dict[str, DataFrame], tables: TableSet) -> dict[str, int]:
+    """The highest surrogate key that ``mart`` or any mart published before it in ``tables`` has given, by column."""
+    columns = {"dim_categoria": "categoria_sk", "dim_producto": "producto_sk", "dim_cliente": "cliente_sk"}
+    now = one_row(*[mart[name].agg(F.max(sk).alias(sk)) for name, sk in columns.items()]).first().asDict()
+    before = tables.manifest()[1].get("highest_keys", {})
+    return {sk: max(top or 0, before.get(sk, 0)) for sk, top in now.items()}
+
+
 def published_mart(tables: TableSet) -> dict[str, DataFrame]:
     paths, _ = tables.manifest()
     return {n: read_mart_table(tables.spark, n, p) for n, p in paths.items()}

@@ -27,14 +27,18 @@ UNRESOLVED = ("unresolved_product_keys", "unresolved_customer_keys")
 
 
 class HistoryModel(SalesModel):
-    """The star with all customer versions, keyed like the ``published`` tables (none before the first load)."""
+    """The star with all customer versions, keyed like the ``published`` tables (none before the first load).
 
-    def __init__(self, src: Source, published: dict[str, DataFrame]):
+    ``used`` has the highest key ever given for each key column: the key of a
+    row that has left the mart never comes to name another one.
+    """
+
+    def __init__(self, src: Source, published: dict[str, DataFrame], used: dict[str, int]):
         super().__init__(src)
-        self.published = published
+        self.published, self.used = published, used
 
     def _keyed(self, name: str, dim: DataFrame, natural_key: str, sk: str) -> DataFrame:
-        return keep_keys(dim, self.published[name], natural_key, sk) if name in self.published else dim
+        return keep_keys(dim, self.published[name], natural_key, sk, self.used.get(sk, 0)) if name in self.published else dim
 
     def dim_categoria(self) -> DataFrame:
         if "dim_categoria" not in self._memo:
@@ -47,7 +51,8 @@ class HistoryModel(SalesModel):
         return self._memo["dim_producto"]
 
     def dim_cliente(self) -> DataFrame:
-        return self._once("dim_cliente", lambda: apply_customer_changes(self.src, self.published.get("dim_cliente")))
+        return self._once("dim_cliente", lambda: apply_customer_changes(
+            self.src, self.published.get("dim_cliente"), self.used.get("cliente_sk", 0)))
 
     def with_customer_key(self, rows: DataFrame, date_col: str, hot: Sequence | None,
                           seed_cols: Sequence[str]) -> DataFrame:
@@ -62,8 +67,9 @@ def refresh_mart(src: Source, mart_root: str) -> tuple[DataFrame, TableSet]:
     Counts and totals are checked first; if one differs from the source, the
     refresh raises and readers keep the mart that was published before.
     """
-    published = published_mart(TableSet(src.spark, mart_root))
-    return build_star_mart(src, mart_root, model=HistoryModel(src, published), tolerated=UNRESOLVED)
+    tables = TableSet(src.spark, mart_root)
+    used = tables.manifest()[1].get("highest_keys", {})
+    return build_star_mart(src, mart_root, model=HistoryModel(src, published_mart(tables), used), tolerated=UNRESOLVED)
 
 
 def sales_by_customer_version(mart: dict[str, DataFrame]) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vivero.operators.conform import conform_columns
 from vivero.sources.schemas import EXTRACT_SCHEMAS
 
 
@@ -80,7 +80,7 @@ def as_declared(df: DataFrame, name: str) -> DataFrame:
     if sorted(found) != sorted(f.name.lower() for f in declared) or len(found) < len(df.columns):
         raise SchemaMismatch(f"{name}: columns {df.columns} differ from declared {declared.names}")
     try:
-        return df.select(*[F.col(found[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared])
+        return conform_columns(df, {f.name: found[f.name.lower()] for f in declared}, declared, strict=True)
     except AnalysisException as error:
         raise SchemaMismatch(f"{name}: {error}") from error
 
