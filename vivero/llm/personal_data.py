@@ -183,6 +183,10 @@ def labelled_lines(docs: DataFrame, most: int = TRAINING_LINES) -> list[tuple[li
     return [(re.findall(r"[^\x20\x09-\x0D]+", r.line), list(r.tags)) for r in rows]
 
 
+#: What may stand around a span without being part of it.
+MARKS = b".,;:!?()\"'<>[]"
+
+
 def field_spans(field: ShapeField, column: pa.Array) -> list[list[Span]]:
     """For each text, the runs of words to which the CRF gives one kind, without marks around them."""
     data, offsets = text_buffer(column)
@@ -194,6 +198,8 @@ def field_spans(field: ShapeField, column: pa.Array) -> list[list[Span]]:
     scores = np.array([field.scores(SHAPE[data[starts[i]:ends[i]]].tobytes()) for i in sample])
     lines = np.unique(np.concatenate([first_word, np.searchsorted(starts, np.flatnonzero(data == 0x0A))]))
     tags = field.decode(scores[which], lines)
+    # Code points before each byte: all bytes but those that continue a character.
+    points = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
     begins = np.zeros(len(tags) + 1, dtype=bool)
     begins[lines] = True
     hits = np.flatnonzero(tags)
@@ -203,8 +209,8 @@ def field_spans(field: ShapeField, column: pa.Array) -> list[list[Span]]:
             end += 1
         row = int(np.searchsorted(first_word, at, side="right")) - 1
         low, word = offsets[row], data[starts[at]:ends[end - 1]].tobytes()
-        start = len(data[low:starts[at]].tobytes().decode()) + len(word) - len(word.lstrip(b".,;:!?(\"'<["))
-        inner = word.strip(b".,;:!?()\"'<>[]").decode()
+        start = int(points[starts[at]] - points[low]) + len(word) - len(word.lstrip(MARKS))
+        inner = word.strip(MARKS).decode()
         if inner:
             found[row].append((TAGS[tags[at]], start, start + len(inner)))
     return found

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 Span = tuple[str, int, int]
 
@@ -24,4 +26,7 @@ def digest(spans: Iterable[Span]) -> str:
 
 def apart_from(spans: Iterable[Span], others: Sequence[Span]) -> list[Span]:
     """The spans that touch none of ``others``."""
-    return [s for s in spans if all(s[2] <= start or s[1] >= end for _, start, end in others)]
+    bounds = sorted((start, end) for _, start, end in others)
+    starts, ends = [start for start, _ in bounds], list(accumulate((end for _, end in bounds), max))
+    # Of the others that start before a span's end, none may reach beyond its start.
+    return [s for s in spans if not (before := bisect_left(starts, s[2])) or ends[before - 1] <= s[1]]

@@ -141,7 +141,7 @@ def parse_archive(data: bytes) -> Iterator[dict]:
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         lines = data[at:end].decode().split("\r\n")
-        fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}
+        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
         at = end + 4 + int(fields["content-length"])
         number = lambda name: int(fields[name]) if name in fields else None
         yield {"record_id": fields["warc-record-id"], "record_type": fields["warc-type"],
@@ -180,7 +180,7 @@ def reassemble(records: DataFrame) -> DataFrame:
               .groupBy(F.coalesce("origin_id", "record_id").alias("origin"))
               .agg(heads.alias("heads"), F.max("total_length").alias("total"),
                    F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("parts"))
-              .withColumn("block", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["block"])))
+              .withColumn("block", F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary"))
               .withColumn("complete", F.coalesce((F.element_at("parts", -1)["segment"] == F.size("parts"))
                                                  & (F.octet_length("block") == F.col("total")), F.lit(False))))
     return whole.unionByName(joined.select(F.explode("heads").alias("head"), "block", "complete")
@@ -190,6 +190,8 @@ def reassemble(records: DataFrame) -> DataFrame:
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """The captures in the archives under ``path``: payloads decoded, revisits with what they refer to.
 
+    Records of other types, such as ``warcinfo`` and ``request``, are left out.
+
     payload_bytes and payload_digest describe the full payload, also of a
     revisit, whose own ``payload`` is null.  ``complete`` is false where
     segments, chunks or the stated digest don't fit.
@@ -201,9 +203,11 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
             rows = batch.to_pylist()
             for row in rows:
                 head, _, payload = row.pop("block").partition(b"\r\n\r\n")
-                fields = dict(x.lower().split(b": ", 1) for x in head.split(b"\r\n")[1:])
+                lines = (x.lower().partition(b":") for x in head.split(b"\r\n")[1:])
+                fields = {name.strip(): value.strip() for name, _, value in lines}
                 if row["record_type"] == "revisit":
-                    row["stated_bytes"], payload = int(fields[b"content-length"]), None
+                    length = fields.get(b"content-length", b"")
+                    row["stated_bytes"], payload = int(length) if length.isdigit() else None, None
                 elif fields.get(b"transfer-encoding") == b"chunked":
                     payload, whole = unframe_chunks(payload)
                     row["complete"] &= whole
@@ -212,7 +216,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     stated = F.substring_index("payload_digest", ":", -1)
     found = F.coalesce(base32_sha1(F.col("payload")), stated)
-    return reassemble(read_records(spark, path)).mapInArrow(decode, DECODED_SCHEMA).select(
+    captures = reassemble(read_records(spark, path)).where(F.col("record_type").isin("response", "revisit"))
+    return captures.mapInArrow(decode, DECODED_SCHEMA).select(
         "page_id", "url", "record_type", F.regexp_extract("refers_to", r"^<urn:page:(-?\d+):", 1).try_cast("long").alias("refers_to"),
         F.coalesce(F.octet_length("payload"), F.col("stated_bytes")).cast("long").alias("payload_bytes"),
-        found.alias("payload_digest"), "payload", (F.col("complete") & (found == stated)).alias("complete"))
+        found.alias("payload_digest"), "payload", (F.col("complete") & F.coalesce(found == stated, F.lit(True))).alias("complete"))

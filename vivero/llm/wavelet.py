@@ -28,22 +28,27 @@ from vivero.llm.files import read_files, write_records
 from vivero.llm.tokens import chunks, text_buffer
 from vivero.llm.vocabulary import encoder
 
-MAGIC = b"WVM1"
+MAGIC = b"WVM2"
+#: Ones are counted up to every block of so many bytes of a plane.
+BLOCK = 64
 #: Ids in one shard, up to the end of the document that reaches it.
 SHARD_IDS = 4_000_000
 TOKEN_SCHEMA = "doc_id bigint, shard bigint, at bigint, n_tokens bigint, ids_crc32 bigint, shard_tokens bigint"
 
 
 class WaveletMatrix:
-    """Bit planes of a sequence of ids."""
+    """Bit planes of a sequence of ids.
 
-    def __init__(self, planes: list[np.ndarray], n: int):
+    ``ranks`` has the ones before each block of a plane, and all ones at the
+    end; within a block the bits are counted as needed.  It takes a sixteenth of
+    the planes' size.
+    """
+
+    def __init__(self, planes: list[np.ndarray], ranks: list[np.ndarray], n: int):
         self.n = n
-        self.planes = planes
+        self.planes, self.ranks = planes, ranks
         self.width = len(planes)
-        # Ones before each byte of a plane; within a byte the bits are counted as needed.
-        self.ranks = [np.concatenate([[0], np.cumsum(np.bitwise_count(p), dtype=np.int64)]) for p in planes]
-        self.zeros = [n - int(r[-1]) for r in self.ranks]
+        self.zeros = [n - int(r[-1]) for r in ranks]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -52,12 +57,15 @@ class WaveletMatrix:
             one = (rest >> ids.dtype.type(level)) & ids.dtype.type(1) == 1
             planes.append(np.packbits(one))
             rest = np.concatenate([rest[~one], rest[one]])
-        return cls(planes, len(ids))
+        ones = [np.add.reduceat(np.bitwise_count(p), np.arange(0, len(p), BLOCK), dtype=np.uint32) if len(p) else [] for p in planes]
+        return cls(planes, [np.concatenate([[0], np.cumsum(x)]).astype("<u4") for x in ones], len(ids))
 
     def _ones(self, level: int, i: int) -> int:
         """Ones among the first ``i`` bits of a plane."""
-        byte, bit = divmod(i, 8)
-        return int(self.ranks[level][byte]) + ((int(self.planes[level][byte]) >> (8 - bit)).bit_count() if bit else 0)
+        (byte, bit), plane = divmod(i, 8), self.planes[level]
+        block = byte // BLOCK
+        whole = int(self.ranks[level][block]) + int(np.bitwise_count(plane[block * BLOCK:byte]).sum())
+        return whole + ((int(plane[byte]) >> (8 - bit)).bit_count() if bit else 0)
 
     def __getitem__(self, i: int) -> int:
         """The id at position ``i``."""
@@ -101,10 +109,14 @@ class WaveletMatrix:
 
     def _select(self, level: int, bit: int, k: int) -> int:
         """The position of the ``k``-th bit of a plane that equals ``bit``."""
-        ranks = self.ranks[level] if bit else np.arange(len(self.ranks[level])) * 8 - self.ranks[level]
-        byte = int(np.searchsorted(ranks, k, side="right")) - 1
-        bits = np.unpackbits(self.planes[level][byte:byte + 1])
-        return byte * 8 + int(np.flatnonzero(bits == bit)[k - int(ranks[byte])])
+        # Binary search for the last block with at most k such bits before it.
+        ones, low, high = self.ranks[level], 0, len(self.ranks[level]) - 1
+        before = lambda block: int(ones[block]) if bit else 8 * BLOCK * block - int(ones[block])
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if before(middle) <= k else (low, middle)
+        bits = np.unpackbits(self.planes[level][low * BLOCK:(low + 1) * BLOCK])
+        return low * BLOCK * 8 + int(np.flatnonzero(bits == bit)[k - before(low)])
 
     def to_array(self) -> np.ndarray:
         """The whole sequence, from the last plane back to the first."""
@@ -118,9 +130,9 @@ class WaveletMatrix:
         return ids
 
     def to_bytes(self, about: dict) -> bytes:
-        """A file: a JSON header with ``about`` and the planes' sizes, then the compressed planes."""
-        packed = [zstandard.ZstdCompressor(level=1).compress(p.tobytes()) for p in self.planes]
-        header = zstandard.compress(json.dumps(about | {"n": self.n, "planes": [len(p) for p in packed]}).encode())
+        """A file: a JSON header with ``about`` and the sizes of what follows, then each plane and its ranks, compressed."""
+        packed = [zstandard.ZstdCompressor(level=1).compress(x.tobytes()) for both in zip(self.planes, self.ranks) for x in both]
+        header = zstandard.compress(json.dumps(about | {"n": self.n, "parts": [len(p) for p in packed]}).encode())
         return MAGIC + struct.pack("<I", len(header)) + header + b"".join(packed)
 
     @classmethod
@@ -129,11 +141,12 @@ class WaveletMatrix:
         if data[:4] != MAGIC:
             raise ValueError("not a wavelet matrix file")
         at = 8 + struct.unpack("<I", data[4:8])[0]
-        about, planes = json.loads(zstandard.decompress(data[8:at])), []
-        for size in about["planes"]:
-            planes.append(np.frombuffer(zstandard.decompress(data[at:at + size]), dtype=np.uint8))
+        about, parts = json.loads(zstandard.decompress(data[8:at])), []
+        for size in about["parts"]:
+            parts.append(zstandard.decompress(data[at:at + size]))
             at += size
-        return cls(planes, about["n"]), about
+        return cls([np.frombuffer(p, dtype=np.uint8) for p in parts[::2]], [np.frombuffer(r, dtype="<u4") for r in parts[1::2]],
+                   about["n"]), about
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
