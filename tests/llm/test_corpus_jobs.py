@@ -75,6 +75,14 @@ def test_mix_reaches_targets(spark):
     assert got.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+def test_mix_repeats_long_documents_more_often(spark):
+    df = spark.range(4000).selectExpr("id as doc_id", "'a' as source", "if(id % 2 = 0, 10, 190) as size")
+    got = mixing.mix(df, share=1.5).toPandas()
+    short, long = (got[got["size"] == n]["copies"].mean() for n in (10, 190))
+    assert 1 < short < 1.3 and 1.5 < long < 1.6
+    assert abs((got["copies"] * got["size"]).sum() - 1.5 * got["size"].sum()) <= 190
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "WARC/1.1\r\n\r\n" + "é" * 100_000
     rows = [(1, "http://a\n", big), (2, None, big), (3, "u", None), (4, "u", ""), (None, "u", "x"), (6, "u", "x"), (7, "u", big + "."), (7, "u", big + ".")]

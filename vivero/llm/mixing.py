@@ -21,6 +21,8 @@ from vivero.session import stored
 #: Slices of the quotient's range per source. Only the slice where a source's
 #: target is reached is put in order, so a window holds about 1/4096 of a source.
 SLICES = 4096
+#: A document of so many words has half the inclusion odds of a very long one.
+TYPICAL_WORDS = 200
 #: Per-source rows are broadcast up to this count (some 50 bytes each).
 BROADCAST_ROWS = 100_000
 
@@ -72,9 +74,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        seed: int = 20) -> DataFrame:
+        seed: int = 20, typical: int = TYPICAL_WORDS) -> DataFrame:
     """How often the mix takes each document.
 
+    Each document is taken a whole number of times for certain, and once more by
+    its own inclusion odds.  These are the source's, times (size + 1) / (size +
+    ``typical``), so scraps are repeated less often than full texts.
+
     ``docs`` has doc_id, source and size (words).  The result has a row for
     each row of ``docs``: those columns, source_size, target (the source's) and
     ``copies``.  A source's taken words differ from its target by at most the
@@ -101,7 +107,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     ranked = (with_source(docs, sources)
               .withColumn("certain", F.floor(repeats))
               .withColumn("inclusion", repeats - F.col("certain"))
-              .withColumn("quotient", F.when(F.col("inclusion") > 0, odds(chance) / odds(F.col("inclusion"))))
+              .withColumn("own_odds", odds(F.col("inclusion")) * (F.col("size") + 1) / (F.col("size") + typical))
+              .withColumn("quotient", F.when(F.col("inclusion") > 0, odds(chance) / F.col("own_odds")))
               .withColumn("slice", F.floor(SLICES * F.col("quotient") / (1 + F.col("quotient"))).cast("int")))
 
     need = F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")
