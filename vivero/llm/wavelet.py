@@ -32,7 +32,9 @@ MAGIC = b"WVM2"
 #: Ones are counted up to every block of so many bytes of a plane.
 BLOCK = 64
 #: Ids in one shard, up to the end of the document that reaches it.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 2_000_000
+#: Text encoded at a time.
+CHUNK_BYTES = 1 << 20
 TOKEN_SCHEMA = "doc_id bigint, shard bigint, at bigint, n_tokens bigint, ids_crc32 bigint, shard_tokens bigint"
 
 
@@ -169,7 +171,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
             data = WaveletMatrix.of(np.concatenate(ids)).to_bytes(about)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["file"])
 
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             found, per_row = code.encode(*text_buffer(batch.column("text")))
             ids.append(np.insert(found, np.cumsum(per_row), end_id))
             counts.append(per_row + 1)
