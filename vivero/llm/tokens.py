@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 CHUNK_BYTES = 4 << 20
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
