@@ -26,11 +26,17 @@ def tokenizer_file(name: str) -> str:
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which documents hold ten-word phrases of the benchmark, and of which items."""
-    found = phrase_index.benchmark_hits(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+    """Which documents hold ten-word phrases of the benchmark, and of which items.
+
+    The index is written as a table, so that further benchmarks need not read
+    the texts again.  ``n_near`` counts the places where a phrase's words all
+    stand within 15 words of its rarest one, as in reordered or padded copies.
+    """
+    index = stored(phrase_index.build_index(read(spark, source_dir, "documents")), "phrase-index")
+    found = phrase_index.search(index, read(spark, source_dir, "benchmark"), near_distance=15)
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near")
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,13 +85,20 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens by source and language: all documents are added, then those labelled toxic are withdrawn."""
+    """Tokens by source and language.
+
+    All documents are added with counts estimated from their length, which the
+    tokenizer's counts then revise; those labelled toxic are withdrawn.  The
+    last batch is sent twice, as after a lost reply, and counts once.
+    """
     counts = stored(token_rollups.count_tokens(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
                                                "word_bpe_49k"), "token-counts")
     toxic = read(spark, source_dir, "labels").where("toxic = 1").select("doc_id")
     totals = token_rollups.TokenTotals(spark, new_work_dir(spark, "token-totals"))
-    totals.apply("all documents", token_rollups.added(counts))
-    totals.apply("toxic documents", token_rollups.withdrawn(counts.join(toxic, "doc_id", "left_semi")))
+    totals.apply("estimates", token_rollups.added(counts.withColumn("tokens", F.col("old_tokens"))))
+    totals.apply("exact counts", token_rollups.recounted(counts))
+    for _ in range(2):
+        totals.apply("toxic documents", token_rollups.withdrawn(counts.join(toxic, "doc_id", "left_semi")))
     return totals.read()
 
 

@@ -105,12 +105,13 @@ def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_words: in
     first document (by doc_id) that holds a frequent line keeps it, so that of
     a text which is often copied with changes one document always stays.
 
-    Every row gives one row.  Null sources form one host.  Rows that share an
-    id lose the frequent lines of all of them.
+    Every row gives one row, also where ids repeat.  Null sources form one
+    host.  A document without an id goes by a hash of its text instead.
     """
-    documents = stored(measured(docs), "line-quality")
-    lines = documents.select("doc_id", "source", "content", F.explode("lines").alias("l")).select(
-        "doc_id", "source", "content", "l.line", "l.words")
+    # The number is written with the row, so that it stays the same however often the table is read.
+    documents = stored(measured(docs).withColumn("row", F.monotonically_increasing_id()), "line-quality")
+    lines = documents.select("row", F.coalesce("doc_id", "content").alias("doc_id"), "source", "content",
+                             F.explode("lines").alias("l")).select("row", "doc_id", "source", "content", "l.line", "l.words")
     frequent = stored(frequent_lines(documents, lines, most_documents, most_share).withColumnRenamed("line", "frequent"),
                       "frequent-lines")
     same = (F.col("line") == F.col("frequent")) & F.col("source").eqNullSafe(F.col("host"))
@@ -118,14 +119,14 @@ def judge(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, least_words: in
         found = lines.join(F.broadcast(frequent), same)
     else:
         spread = frequent.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-        found = lines.withColumn("own_part", F.pmod(F.hash("doc_id"), F.lit(PARTS))).join(
+        found = lines.withColumn("own_part", F.pmod(F.hash("row"), F.lit(PARTS))).join(
             spread, same & (F.col("own_part") == F.col("part")))
-    removed = (found.where("doc_id != first_id").groupBy(F.col("doc_id").alias("removed_id"))
+    removed = (found.where("doc_id != first_id").groupBy(F.col("row").alias("removed_row"))
                .agg(F.sum("words").alias("removed")))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     base_failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return (documents.drop("lines").join(removed, F.col("doc_id") == F.col("removed_id"), "left")
+    return (documents.drop("lines").join(removed, F.col("row") == F.col("removed_row"), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     base_failed.alias("base_failed"),
                     (~base_failed & (left >= least_words) & (left >= least_share * F.col("n_words"))).alias("kept"),

@@ -3,9 +3,9 @@
 The index is distributed by document: each row of the index table covers a
 block of documents and holds the sorted distinct terms, and for each term the
 positions where it stands.  A phrase is looked up in a block from its rarest
-term: that term's positions, less its place in the phrase, are the candidates,
-and the postings of the next rarest terms, adjusted in the same way, thin them
-out.  The index can be written as a table and searched again; documents never
+term: that term's positions, less its place in the phrase, are the candidates.
+They are intersected with the postings of the next rarest terms, adjusted in
+the same way.  The index can be written as a table and searched again; documents never
 move, only the phrases are sent to the blocks.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vivero.llm.tokens import (LOWER_ASCII, PLAIN_WORD, chunks, covered, find_words, hash_words, row_of,
                                text_buffer)
+from vivero.session import stored
 
 INDEX_SCHEMA = "doc_ids array<bigint>, first_word array<bigint>, terms binary, counts binary, postings binary"
 MATCH_SCHEMA = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, item_ids array<string>, n_near bigint"
@@ -93,10 +94,17 @@ class _Block:
     def __init__(self, first_word: np.ndarray, terms: np.ndarray, counts: np.ndarray, postings: np.ndarray):
         self.first_word, self.terms, self.counts, self.postings = first_word, terms, counts.astype(np.int64), postings
         self.begin = np.concatenate([[0], np.cumsum(self.counts)])
-        self.term_at = np.empty(len(postings), dtype=np.int64)
-        self.term_at[postings] = np.repeat(np.arange(len(terms)), self.counts)
+        # All lists in one ascending sequence: term number first, position second.
+        self.width = len(postings) + 1
+        self.keys = np.repeat(np.arange(len(terms)) * self.width, self.counts) + postings
         self.row = row_of(first_word)
 
+    def next_posting(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The first posting of each term at or after a position; a position beyond the block if there is none."""
+        at = np.searchsorted(self.keys, terms * self.width + positions)
+        found = self.keys[np.minimum(at, len(self.keys) - 1)] - terms * self.width
+        return np.where((at < len(self.keys)) & (found < self.width), found, self.width)
+
     def look_up(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For phrases of one length: the number of each term here, and which phrases have all terms here."""
         at = np.searchsorted(self.terms, phrases)
@@ -131,11 +139,11 @@ class _Block:
             position, owner = self.positions(rarest[part])
             owner += part.start
             start = position - order[owner, 0]
-            keep = (start >= 0) & (start + size <= len(self.term_at))
+            keep = (start >= 0) & (start + size <= len(self.postings))
             start, owner = start[keep], owner[keep]
             for k in range(1, size):
                 offset = order[owner, k]
-                keep = self.term_at[start + offset] == terms[owner, offset]
+                keep = self.next_posting(terms[owner, offset], start + offset) == start + offset
                 start, owner = start[keep], owner[keep]
             keep = self.row[start] == self.row[start + size - 1] if len(start) else np.zeros(0, bool)
             found.append((start[keep], which[owner[keep]]))
@@ -148,18 +156,13 @@ class _Block:
         order = np.argsort(self.counts[terms], axis=1, kind="stable")
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         rarest = terms[np.arange(len(terms)), order[:, 0]]
-        # Postings in one ascending sequence: term number first, position second.
-        width = len(self.term_at) + 1
-        keys = np.repeat(np.arange(len(self.terms)), self.counts) * width + self.postings
         for part in self.passes(rarest):
             position, owner = self.positions(rarest[part])
             owner += part.start
             low = np.maximum(position - distance, self.first_word[self.row[position]])
             high = np.minimum(position + distance, self.first_word[self.row[position] + 1] - 1)
             for k in range(1, phrases.shape[1]):
-                term = terms[owner, order[owner, k]]
-                at = np.searchsorted(keys, term * width + low)
-                keep = (at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] <= term * width + high)
+                keep = self.next_posting(terms[owner, order[owner, k]], low) <= high
                 position, owner, low, high = position[keep], owner[keep], low[keep], high[keep]
             found.append((position, which[owner]))
         return tuple(np.concatenate(x) for x in zip(*found))
@@ -180,10 +183,10 @@ def _search_pass(index: DataFrame, item_ids: list, texts: list[str | None], leng
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = _Block(np.array(row["first_word"]), _unpack(row["terms"], np.uint64),
                            _unpack(row["counts"], np.uint32), _unpack(row["postings"], np.uint32))
-            total, n_docs = len(block.term_at), len(row["doc_ids"])
+            total, n_docs = len(block.postings), len(row["doc_ids"])
             hit = _unpack(row["hits"], np.bool_).copy() if row.get("hits") else np.zeros(total, dtype=bool)
             items = [set(x) for x in row.get("items") or [()] * n_docs]
-            close = np.array(row.get("near") or [0] * n_docs)
+            close = _unpack(row["near"], np.bool_).copy() if row.get("near") else np.zeros(total, dtype=bool)
             for which, same_size in groups:
                 start, found = block.exact(same_size)
                 hit |= covered(start, same_size.shape[1], total)
@@ -191,25 +194,24 @@ def _search_pass(index: DataFrame, item_ids: list, texts: list[str | None], leng
                 for doc, number in zip(*(x.tolist() for x in np.divmod(found, len(item_begin)))):
                     items[doc].update(names[i] for i in item[item_begin[number]:item_begin[number + 1]])
                 if near_distance is not None:
-                    position, _ = block.near(same_size, near_distance)
-                    close += np.bincount(block.row[position], minlength=n_docs)
+                    close[block.near(same_size, near_distance)[0]] = True
             ids = pa.array([sorted(x) for x in items], pa.list_(pa.string()))
             if last:
-                hits = np.concatenate([[0], np.cumsum(hit)])[block.first_word]
+                hits, places = (np.diff(np.concatenate([[0], np.cumsum(x)])[block.first_word]) for x in (hit, close))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(block.first_word)), pa.array(np.diff(hits)),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(block.first_word)), pa.array(hits),
                     pa.array([len(x) for x in items], pa.int64()), ids,
-                    pa.array([None] * n_docs if near_distance is None else close, pa.int64()),
+                    pa.array([None] * n_docs if near_distance is None else places, pa.int64()),
                 ], names=["doc_id", "n_words", "n_hit", "n_items", "item_ids", "n_near"])
             else:
                 yield pa.RecordBatch.from_pylist(
-                    [row | {"hits": _pack(hit), "items": ids.to_pylist(), "near": close.tolist()}], schema=carried)
+                    [row | {"hits": _pack(hit), "items": ids.to_pylist(), "near": _pack(close)}], schema=carried)
 
     carried = pa.schema([("doc_ids", pa.list_(pa.int64())), ("first_word", pa.list_(pa.int64())), ("terms", pa.binary()),
                          ("counts", pa.binary()), ("postings", pa.binary()), ("hits", pa.binary()),
-                         ("items", pa.list_(pa.list_(pa.string()))), ("near", pa.list_(pa.int64()))])
+                         ("items", pa.list_(pa.list_(pa.string()))), ("near", pa.binary())])
     return index.mapInArrow(find, MATCH_SCHEMA if last else INDEX_SCHEMA + ", hits binary, items array<array<string>>, "
-                                                                          "near array<bigint>")
+                                                                          "near binary")
 
 
 def search(index: DataFrame, items: DataFrame, length: int = 10, near_distance: int | None = None) -> DataFrame:
@@ -218,30 +220,30 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, near_distance:
     n_words counts the document's words, n_hit those that lie in an occurrence
     of a phrase; item_ids lists the items with such occurrences (as strings,
     sorted) and n_items counts them.  With ``near_distance``, n_near counts the
-    places where all words of a phrase stand that close to its rarest word, in
-    any order; else it is null.
+    words that are the rarest of a phrase whose other words all stand that
+    close, in any order; else it is null.
 
     The items are the queries.  They are sent to the tasks about
-    ``CHARS_PER_PASS`` characters at a time; each further pass reads the blocks
-    again and adds to what the earlier ones found.
+    ``CHARS_PER_PASS`` characters at a time, and no more of them are held at
+    once; each further pass reads the written blocks again and adds to what the
+    earlier ones found.
     """
-    passes: list[tuple[list, list]] = [([], [])]
-    held = 0
+    item_ids, texts, held = [], [], 0
     for row in items.select("item_id", "text").toLocalIterator():
         if held > CHARS_PER_PASS:
-            passes.append(([], []))
-            held = 0
-        passes[-1][0].append(row.item_id)
-        passes[-1][1].append(row.text)
+            index = stored(_search_pass(index, item_ids, texts, length, near_distance, last=False), "searched-index")
+            item_ids, texts, held = [], [], 0
+        item_ids.append(row.item_id)
+        texts.append(row.text)
         held += len(row.text or "")
-    for number, (item_ids, texts) in enumerate(passes, 1):
-        index = _search_pass(index, item_ids, texts, length, near_distance, number == len(passes))
-    return index
+    return _search_pass(index, item_ids, texts, length, near_distance, last=True)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """Which documents (doc_id, text) hold phrases of the benchmark's items: see ``search``.
 
+    The index is made while the documents are read and not kept; to search it
+    more than once, write what ``build_index`` returns and search that table.
     Null and empty texts have no words and no hits; without items nothing is
     hit.  Every row of ``docs`` gives one row, repeated ids too.
     """

@@ -4,15 +4,18 @@ Patterns find values behind words like ``password`` and well-known forms.
 Their values are labelled credentials, from which a probabilistic automaton is
 inferred for each kind: the values form a prefix tree, and states whose
 continuations are statistically compatible are merged (Carrasco and Oncina's
-ALERGIA).  Every other long mixed string is then scored by how likely its
-format is under the automata.
+ALERGIA).  One more automaton comes from ordinary strings.  Every other string
+that could be a credential is then scored: its format must be as likely and as
+long as that of known credentials, and likelier than among ordinary strings.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,16 +26,20 @@ from vivero.llm.tokens import chunks
 from vivero.session import stored
 
 KINDS = ("assign", "access", "hex")
+#: The label of strings that are no credentials.
+ORDINARY = "ordinary"
 #: Labelled credentials of each kind that an automaton is inferred from, at most.
 TRAINING_VALUES = 400
-#: A format counts as known if it is at least as likely as this share of the labelled values.
+#: A format counts as known if it is at least as likely, and as long, as this share of the labelled values.
 LEAST_RANK = 0.05
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
-#: Strings to score: 16 characters or more with a digit and a letter.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+#: Strings to score: what a value behind ``password`` may look like.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{8,}+")
+#: Scored strings whose result a task remembers.
+_REMEMBERED = 1 << 16
 
 RESULT_SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
 
@@ -77,8 +84,10 @@ class FormatAutomaton:
             self.ends[state] += 1
         self.bound = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge_states()
-        scores = sorted(self.score(v) for v in values)
+        scores, lengths = sorted(self.score(v) for v in values), sorted(map(len, values))
         self.least = scores[int(LEAST_RANK * len(scores))] if scores else math.inf
+        # Merged states no longer tell how long a value may be.
+        self.lengths = range(lengths[int(LEAST_RANK * len(lengths))], lengths[-1] + 1) if lengths else range(0)
 
     def _differ(self, a: int, n: int, b: int, m: int) -> bool:
         """Whether a of n and b of m are too far apart to be one probability (Hoeffding's bound)."""
@@ -141,39 +150,51 @@ class FormatAutomaton:
 
 
 def labelled_values(docs: DataFrame, most: int = TRAINING_VALUES) -> dict[str, list[str]]:
-    """Distinct credentials that the patterns find, by kind; of each kind the ``most`` with the smallest hashes."""
+    """Distinct credentials that the patterns find, by kind, and ordinary strings.
+
+    Of each kind these are the ``most`` with the smallest hashes.  Each
+    document offers one ordinary string, picked by hash from those that could
+    be credentials but that no pattern touches.
+    """
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(span[0], value) for text in batch.column("text").to_pylist() for span, value in pattern_spans(text)
-                     if len(value) <= 200]
+            found = []
+            for text in batch.column("text").to_pylist():
+                credentials = pattern_spans(text)
+                found += [(span[0], value) for span, value in credentials]
+                others = apart_from(((ORDINARY, *m.span()) for m in _CANDIDATE.finditer(text)), [span for span, _ in credentials])
+                found += [(ORDINARY, min({text[a:b] for _, a, b in others}, key=lambda x: (zlib.crc32(x.encode()), x)))] if others else []
+            found = [x for x in found if len(x[1]) <= 200]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
     found = stored(docs.where("text is not null").select("text").mapInArrow(values, "kind string, value string").distinct(),
                    "credentials")
     return {kind: [r.value for r in found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect()]
-            for kind in KINDS}
+            for kind in (*KINDS, ORDINARY)}
 
 
 def find_secrets(docs: DataFrame, labelled: dict[str, list[str]]) -> DataFrame:
     """Secrets in each document (doc_id, text), one row per row.
 
     Counts and ``base_sha256`` cover what the patterns find; ``spans`` lists
-    these and the other long mixed strings whose format is likely under the
-    automaton of a kind.  Offsets count code points.  Null and empty texts have
-    no spans.
+    these and the other strings whose format is likely under the automaton of a
+    kind and less likely among the ``ordinary`` strings of ``labelled``.
+    Offsets count code points.  Null and empty texts have no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         {kind: FormatAutomaton(values) for kind, values in labelled.items() if values})
 
-    def by_format(text: str) -> Iterator[Span]:
-        for m in _CANDIDATE.finditer(text):
-            scores = {kind: a.score(m[0]) - a.least for kind, a in shared.value.items()}
-            best = max(scores, key=scores.get, default=None)
-            if best and scores[best] >= 0:
-                yield best, *m.span()
+    def kind_of(value: str) -> str | None:
+        scores = {kind: a.score(value) for kind, a in shared.value.items()}
+        usual = scores.pop(ORDINARY, -math.inf)
+        likely = {kind: x for kind, x in scores.items()
+                  if len(value) in shared.value[kind].lengths and x >= shared.value[kind].least and x > usual}
+        return max(likely, key=likely.get, default=None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = lru_cache(_REMEMBERED)(kind_of)
+        by_format = lambda text: ((kind(m[0]), *m.span()) for m in _CANDIDATE.finditer(text) if kind(m[0]))
         for batch in chunks(batches):
             rows = []
             for text in batch.column("text"):

@@ -23,16 +23,21 @@ TOTALS_SCHEMA = "source string, lang string, tokenizer string, documents bigint,
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
-    """doc_id, source, lang, tokenizer (the ``version``) and tokens of each document; null texts have 0."""
+    """doc_id, source, lang, tokenizer (the ``version``) and tokens of each document; null texts have 0.
+
+    ``old_tokens`` is what one would guess without the tokenizer: one token for
+    each four characters.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             _, counts = encoder(tokenizer).encode(*text_buffer(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "lang")), pa.array(counts)],
-                                             names=["doc_id", "source", "lang", "tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(counts)], names=[*kept, "tokens"])
 
-    return (docs.select("doc_id", "source", "lang", "text")
-            .mapInArrow(run, "doc_id bigint, source string, lang string, tokens bigint")
+    kept = ("doc_id", "source", "lang", "old_tokens")
+    guess = F.coalesce(F.ceil(F.length("text") / 4), F.lit(0)).cast("long")
+    return (docs.select("doc_id", "source", "lang", guess.alias("old_tokens"), "text")
+            .mapInArrow(run, "doc_id bigint, source string, lang string, old_tokens bigint, tokens bigint")
             .withColumn("tokenizer", F.lit(version)))
 
 
