@@ -20,6 +20,7 @@ from vivero.operators.latest import earliest_by, latest_by
 from vivero.operators.skew import broadcast_if_small
 from vivero.plans.credit import order_amounts, unpaid_orders
 from vivero.plans.dimensions import HISTORY_START
+from vivero.session import stored
 from vivero.streaming.feeds import read_batches, read_feed, write_batch
 
 #: What is kept of each feed: its id, when the row was made, and the values that count.
@@ -69,10 +70,12 @@ class UnpaidOrderAlerts:
             self._concerned(payments, "id_transaccion", batch_id)).union(ended.select("codigo_cliente"))
         write_batch(customers.where("codigo_cliente is not null").distinct(), self.customers_dir, batch_id)
         customers = broadcast_if_small(read_batches(self.spark, self.customers_dir).where(F.col("batch_id") == batch_id).select("codigo_cliente"))
-        current = self._of_customers(orders, ORDERS, latest_by, customers)
+        # Written once, as sums and size checks read them several times.
+        current = stored(self._of_customers(orders, ORDERS, latest_by, customers), "orders-of-customers")
+        paid = stored(self._of_customers(payments, PAYMENTS, earliest_by, customers), "payments-of-customers")
         lines = self.lines.join(broadcast_if_small(current.select("codigo_pedido")), "codigo_pedido", "left_semi")
-        write_batch(unpaid_orders(order_amounts(current, lines), self._of_customers(payments, PAYMENTS, earliest_by, customers),
-                                  today, self.dias), self.alerts_dir, batch_id)
+        amounts = stored(order_amounts(current, lines), "order-amounts")
+        write_batch(unpaid_orders(amounts, paid, today, self.dias), self.alerts_dir, batch_id)
 
     def start(self, orders_feed: str, payments_feed: str, checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
         """Work through what both feeds hold; a later start goes on from there."""
