@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vivero.operators.keys import count_smaller
 from vivero.operators.latest import latest_by
 from vivero.operators.skew import salted_join
+from vivero.session import stored
 
 
 def _same(cols: Sequence[str], other: Sequence[Column]) -> Column:
@@ -78,7 +79,8 @@ def rekey_versions(new: DataFrame, old: DataFrame, key: str, tracked: Sequence[s
     cond = [key, "fecha_ini"]
     j = new.join(o, cond, "left")
     same = _same(tracked, [F.col(f"_o_{c}") for c in tracked])
-    j = j.withColumn("_old_sk", F.when(same, F.col("_old_sk")))
+    # Written once: kept and fresh versions and their count are all read from it.
+    j = stored(j.select(*new.columns, F.when(same, F.col("_old_sk")).alias("_old_sk")), "matched-versions")
     keep = j.where(F.col("_old_sk").isNotNull()).withColumn(sk, F.col("_old_sk"))
     top = (all_old if all_old is not None else old).agg(F.coalesce(F.max(sk), F.lit(0)).alias("_top"))
     fresh = count_smaller(j.where(F.col("_old_sk").isNull()), [key, "fecha_ini"], "_s", **kw) \
