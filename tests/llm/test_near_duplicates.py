@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 import brute
+from vivero import session
+from vivero.llm import near_duplicates
 from vivero.llm.components import components
 from vivero.llm.near_duplicates import near_duplicate_classes
 
@@ -64,13 +66,46 @@ def test_texts_similar_to_one_member_only_join_its_class(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i // 7 * 7 for i, _ in rows} == classes(rows)
 
 
-def test_large_group_gives_few_links(spark):
+def test_every_link_of_a_large_group_counts(spark):
     rng = random.Random(6)
     base = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(edited(rng, base, 1))) for i in range(1500)]
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
     assert {r.class_id for r in got} == {0}
-    assert sum(r.n_links for r in got) < 60 * len(rows)
+    # Any two of these texts are similar.
+    assert {r.n_links for r in got} == {len(rows) - 1}
+
+
+def test_links_equal_all_pairs(spark):
+    rng = random.Random(8)
+    rows = []
+    for group in range(12):
+        base = [f"w{rng.randrange(300)}" for _ in range(150)]
+        rows += [(len(rows) + i, " ".join(edited(rng, base, rng.choice([0, 1, 2, 3, 4])))) for i in range(12)]
+    sets = {t: shingle_set(t) for _, t in rows}
+    links = {t: sum(u != t and len(a & b) >= 0.8 * len(a | b) for u, b in sets.items()) for t, a in sets.items()}
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: links[t] for i, t in rows}
+
+
+def test_paths_of_a_common_passage_are_split(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = [f"p{i}" for i in range(40)]
+    rows = [(i, " ".join(passage + [f"w{rng.random()}" for _ in range(60)])) for i in range(600)]
+    rows.append((600, rows[7][1] + " end"))
+    outside = []
+
+    def stored(df, purpose):
+        table = session.stored(df, purpose)
+        if purpose == "mixed-paths":
+            outside.append(max((r.outside for r in table.collect()), default=0))
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 10)
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i for i in range(600)} | {600: 7}
+    assert outside[0] > 10 >= outside[-1]
 
 
 def test_repeated_missing_ids_and_clashing_columns(spark):
