@@ -25,9 +25,10 @@ from vivero.functions.calendar import wall_clock
 from vivero.functions.money import line_total
 from vivero.functions.text import norm_code
 from vivero.operators.latest import earliest_by, latest_by
-from vivero.operators.skew import broadcast_if_small
+from vivero.operators.skew import among, broadcast_if_small
 from vivero.operators.upsert import LatestTable, RunLog
 from vivero.plans.facts import LATEST_ORDERS_SQL, PAYMENTS_SQL, SALES_LINES_SQL
+from vivero.session import stored
 from vivero.sources.extracts import Source
 
 SALES_TYPES = {"codigo_pedido": "bigint", "numero_linea": "int", "codigo_producto": "string",
@@ -63,13 +64,14 @@ class SalesLoad:
         latest = latest_by(seen.select("codigo_pedido", "codigo_cliente", "fecha_pedido", "actualizado"),
                            "codigo_pedido", "actualizado")
         changed = latest if prev is None else latest.where(F.col("actualizado") > wall_clock(prev))
-        changed = changed.drop("actualizado")
+        changed = stored(changed.drop("actualizado"), "changed-orders")
         lines = src.detalle_pedido.select(
             "codigo_pedido", "numero_linea", norm_code("codigo_producto").alias("codigo_producto"),
             "cantidad", "precio_unidad", line_total().alias("total_linea"))
-        rows = lines.join(changed, "codigo_pedido", "inner").select(*SALES_COLUMNS)
+        # Only the lines of changed orders are shuffled.
+        rows = among(lines, changed, "codigo_pedido").join(changed, "codigo_pedido", "inner").select(*SALES_COLUMNS)
         if prev is None:
-            orphans = lines.join(src.pedido.select("codigo_pedido"), "codigo_pedido", "left_anti")
+            orphans = among(lines, src.pedido, "codigo_pedido", found=False)
             rows = rows.unionByName(orphans.select(
                 *lines.columns, F.lit(None).cast("bigint").alias("codigo_cliente"),
                 F.lit(None).cast("date").alias("fecha_pedido")).select(*SALES_COLUMNS))
