@@ -22,7 +22,10 @@ from vivero.plans.facts import latest_orders
 from vivero.plans.history import HISTORY_COLUMNS, TRACKED, clean_changes, first_versions
 from vivero.session import stored
 from vivero.sources.schemas import EXTRACT_SCHEMAS
-from vivero.streaming.feeds import latest_per_key, read_batches, read_feed, write_batch
+from vivero.streaming.feeds import read_batches, read_feed, write_batch
+
+#: Categories of products are broadcast up to this count (some 60 bytes each).
+BROADCAST_PRODUCTS = 1_000_000
 
 
 def start_order_upserts(spark: SparkSession, feed_dir: str, table_root: str,
@@ -115,25 +118,28 @@ def start_sales_by_day_category(spark: SparkSession, feed_dir: str, pedido: Data
                                 dim_producto: DataFrame, table_dir: str, checkpoint_dir: str,
                                 files_per_batch: int = 1) -> StreamingQuery:
     """Daily sales per category from the order-line feed.  The latest order
-    versions and the product categories are fixed lookups joined to the
-    stream; the aggregate is logged per batch in update mode."""
+    versions and the product categories are fixed lookups.  Each micro-batch
+    logs what it adds to a day and category; only the orders between its least
+    and greatest order number are joined."""
     orders = stored(latest_orders(pedido, ["fecha_pedido"]).drop("actualizado"), "order-dates")
-    cats = broadcast_if_small(dim_producto.select("codigo_producto", "categoria"))
+    cats = broadcast_if_small(dim_producto.select("codigo_producto", "categoria"), BROADCAST_PRODUCTS)
     lines = read_feed(spark, feed_dir, "detalle_pedido", files_per_batch).select(
-        "codigo_pedido", norm_code("codigo_producto").alias("codigo_producto"), "cantidad",
-        line_total().alias("total_linea"))
-    enriched = lines.join(orders, "codigo_pedido", "left").join(cats, "codigo_producto", "left")
-    daily = enriched.groupBy("fecha_pedido", "categoria").agg(
-        F.count(F.lit(1)).alias("lineas"), F.sum("cantidad").cast("bigint").alias("unidades"),
-        money_sum("total_linea").alias("ventas"))
+        "codigo_pedido", "codigo_producto", "cantidad", "precio_unidad")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
-
-    return (daily.writeStream.outputMode("update").foreachBatch(sink)
+        low, high = batch.agg(F.min("codigo_pedido"), F.max("codigo_pedido")).first()
+        sold = batch.select("codigo_pedido", norm_code("codigo_producto").alias("codigo_producto"), "cantidad",
+                            line_total().alias("total_linea"))
+        enriched = sold.join(cats, "codigo_producto", "left").select("codigo_pedido", "categoria", "cantidad", "total_linea").join(
+            orders.where(F.col("codigo_pedido").between(low, high)), "codigo_pedido", "left")
+        write_batch(enriched.groupBy("fecha_pedido", "categoria").agg(
+            F.count(F.lit(1)).alias("lineas"), F.sum("cantidad").cast("bigint").alias("unidades"),
+            money_sum("total_linea").alias("ventas")), table_dir, batch_id)
+
+    return (lines.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def read_sales_by_day_category(spark: SparkSession, table_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, table_dir), ["fecha_pedido", "categoria"]).select(
-        "fecha_pedido", "categoria", "lineas", "unidades", "ventas")
+    return read_batches(spark, table_dir).groupBy("fecha_pedido", "categoria").agg(
+        F.sum("lineas").alias("lineas"), F.sum("unidades").alias("unidades"), money_sum("ventas").alias("ventas"))
