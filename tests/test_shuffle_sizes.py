@@ -24,3 +24,19 @@ def test_reading_a_large_extract_raises_the_number_of_shuffle_partitions(spark,
         assert spark.conf.get(name) == "40" and ", 40)" in plan
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def test_tasks_read_less_of_a_large_extract_unless_the_session_says_otherwise(spark, monkeypatch):
+    names = (*session.TASK_SIZES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    before = {n: spark.conf.get(n, None) for n in names}
+    files, shuffles = session.TASK_SIZES
+    try:
+        for n in names:
+            spark.conf.unset(n)
+        spark.conf.set(shuffles, "20m")
+        monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+        session.fit_shuffles(spark.range(400))
+        assert (spark.conf.get(files), spark.conf.get(shuffles)) == (session.TASK_SIZE, "20m")
+    finally:
+        for n, value in before.items():
+            spark.conf.unset(n) if value is None else spark.conf.set(n, value)
