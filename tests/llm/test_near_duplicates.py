@@ -88,6 +88,16 @@ def test_links_equal_all_pairs(spark):
     assert {r.doc_id: r.n_links for r in got} == {i: links[t] for i, t in rows}
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    rows = []
+    for pair in range(6000):
+        words = [f"p{pair}w{i}" for i in range(24)]
+        # 18 shingles each, 16 of them shared: 16 / 20.
+        rows += [(2 * pair, " ".join(words[:22])), (2 * pair + 1, " ".join(words[2:]))]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert [r.doc_id for r in got if (r.class_id, r.n_links) != (r.doc_id // 2 * 2, 1)] == []
+
+
 def test_paths_of_a_common_passage_are_split(spark, monkeypatch):
     rng = random.Random(9)
     passage = [f"p{i}" for i in range(40)]
