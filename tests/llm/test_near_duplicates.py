@@ -118,6 +118,21 @@ def test_paths_of_a_common_passage_are_split(spark, monkeypatch):
     assert outside[0] > 10 >= outside[-1]
 
 
+def test_similar_texts_of_many_families_give_few_links():
+    rng = np.random.default_rng(3)
+    sketches = np.repeat(rng.integers(0, 1 << 62, (2, near_duplicates.TOKENS // 16)), 200, axis=0)
+    sketches[:, 0] ^= rng.integers(0, 1 << 62, 400)
+    order = rng.permutation(400)
+    a, b = near_duplicates.connect_families(order, sketches[order], 16)
+    # All texts of a half are similar and none of different halves.
+    assert len(a) == 398 and (a // 200 == b // 200).all()
+    root = np.arange(400)
+    for _ in root:
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+    assert set(root) == {0, 200}
+
+
 def test_repeated_missing_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d e f", 0), (1, "a b c d e f", 0), (None, "a b c d e f", 0), (None, "x", 0)]
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string, node int")).collect()
