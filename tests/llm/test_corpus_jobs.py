@@ -34,6 +34,12 @@ def test_benchmark_phrases(spark):
         == sorted(brute.contamination(list(enumerate(texts)), items, 5))
 
 
+def test_tasks_do_not_index_and_search_at_once(spark):
+    items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    got = phrase_index.benchmark_hits(documents(spark, ODD), items)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_near_phrases(spark):
     docs = documents(spark, ["red x x green x blue", "red " + "x " * 30 + "green blue"])
     items = spark.createDataFrame([(1, "blue green red")], "item_id long, text string")

@@ -242,9 +242,9 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, near_distance:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """Which documents (doc_id, text) hold phrases of the benchmark's items: see ``search``.
 
-    The index is made while the documents are read and not kept; to search it
-    more than once, write what ``build_index`` returns and search that table.
+    The index is written before it is searched, so that no task holds the memory
+    for both at once.
     Null and empty texts have no words and no hits; without items nothing is
     hit.  Every row of ``docs`` gives one row, repeated ids too.
     """
-    return search(build_index(docs), benchmark, length).drop("n_near")
+    return search(stored(build_index(docs), "phrase-index"), benchmark, length).drop("n_near")
