@@ -8,10 +8,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vivero.llm import line_quality, mixing, personal_data, phrase_index, secret_formats, token_rollups
+from vivero.llm import line_quality, mixing, personal_data, phrase_index, secret_formats, token_rollups, vocabulary
+from vivero.llm.tokens import text_buffer
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
@@ -73,6 +75,29 @@ def test_token_counts_against_the_tokenizer(spark):
     assert got == [(i, -(-len(t or "") // 4), len(plain.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
+def test_new_words_are_encoded_together():
+    coder = vocabulary.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, given = coder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+        def encode(self, words, **options):
+            given.append(len(words))
+            return plain.encode(words, **options)
+
+    coder.tokenizer = Counting()
+    # The last text, made up for the test, holds the character that is put between words.
+    for text, most in ((" ".join(f"Wörd{i}, it's" for i in range(2000)), 30), ("a\x01b \x01 c", 10)):
+        given.clear()
+        ids, per_row = coder.encode(*text_buffer(pa.array([text])))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and per_row.tolist() == [len(ids)]
+        assert sum(given) <= most
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENT)
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -17,6 +17,9 @@ from vivero.llm.tokens import SPACED_WORD, find_words, hash_words
 #: Words kept per process (some 25 bytes each); beyond it the store starts anew.
 KEPT_WORDS = 2_000_000
 _BATCH = 20_000
+#: Words are encoded so many at a time, as one text, with a mark after each.
+_TEXT_WORDS = 100
+_MARK = "\x01"
 
 
 def ragged(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -33,28 +36,40 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.words = np.zeros(0, np.uint64)
-        self.begin = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.begin = np.zeros(0, np.int32)
+        self.counts = np.zeros(0, np.int32)
+        # Has room for more ids than the ``used`` first ones.
+        self.ids, self.used = np.zeros(0, np.uint32), 0
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and the number of ids of each word."""
+        if len(self.mark) == 1:
+            between = f" {_MARK} "
+            texts = [between.join(words[i:i + _TEXT_WORDS]) + between for i in range(0, len(words), _TEXT_WORDS)]
+            codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(code.ids, dtype=np.uint32) for code in codes])
+            marks = np.flatnonzero(ids == self.mark[0])
+            # There are more if a word holds what the mark is made of.
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        code = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(code.ids, dtype=np.uint32), np.bincount(np.array(code.word_ids, dtype=np.int64), minlength=len(words))
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words and merge them into the sorted store."""
-        counts, ids = [np.zeros(0, np.int64)], [self.ids]
-        for low in range(0, len(words), _BATCH):
-            part = words[low:low + _BATCH]
-            code = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            counts.append(np.bincount(np.array(code.word_ids, dtype=np.int64), minlength=len(part)))
-            ids.append(np.array(code.ids, dtype=np.uint32))
-        counts = np.concatenate(counts)
-        begin = len(self.ids) + np.cumsum(counts) - counts
+        ids, counts = (np.concatenate(x) for x in zip(*(self._encode(words[low:low + _BATCH]) for low in range(0, len(words), _BATCH))))
+        begin, end = self.used + np.cumsum(counts) - counts, self.used + len(ids)
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.used], np.empty(max(self.used, 2 * len(ids)), np.uint32)])
+        self.ids[self.used:end], self.used = ids, end
         at = np.searchsorted(self.words, hashes)
         self.words = np.insert(self.words, at, hashes)
         self.begin, self.counts = np.insert(self.begin, at, begin), np.insert(self.counts, at, counts)
-        self.ids = np.concatenate(ids)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows of a text buffer in turn, and the number of ids of each row."""

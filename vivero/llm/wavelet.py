@@ -54,11 +54,12 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, rest = [], ids
-        for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            one = (rest >> ids.dtype.type(level)) & ids.dtype.type(1) == 1
+        width, planes = max(1, int(ids.max(initial=0)).bit_length()), []
+        rest = ids.astype(np.uint16) if width <= 16 else ids
+        for level in reversed(range(width)):
+            one = (rest >> rest.dtype.type(level)) & rest.dtype.type(1) == 1
             planes.append(np.packbits(one))
-            rest = np.concatenate([rest[~one], rest[one]])
+            rest = np.concatenate([rest[np.flatnonzero(~one)], rest[np.flatnonzero(one)]])
         ones = [np.add.reduceat(np.bitwise_count(p), np.arange(0, len(p), BLOCK), dtype=np.uint32) if len(p) else [] for p in planes]
         return cls(planes, [np.concatenate([[0], np.cumsum(x)]).astype("<u4") for x in ones], len(ids))
 
@@ -122,14 +123,15 @@ class WaveletMatrix:
 
     def to_array(self) -> np.ndarray:
         """The whole sequence, from the last plane back to the first."""
-        ids = np.zeros(self.n, dtype=np.uint32)
+        kind = np.uint16 if self.width <= 16 else np.uint32
+        ids = np.zeros(self.n, dtype=kind)
         for level in reversed(range(self.width)):
             one = np.unpackbits(self.planes[level], count=self.n).view(bool)
             back = np.empty_like(ids)
-            back[~one], back[one] = ids[:self.zeros[level]], ids[self.zeros[level]:]
-            back |= one.astype(np.uint32) << np.uint32(self.width - 1 - level)
+            back[np.flatnonzero(~one)] = ids[:self.zeros[level]]
+            back[np.flatnonzero(one)] = ids[self.zeros[level]:] | kind(1 << (self.width - 1 - level))
             ids = back
-        return ids
+        return ids.astype(np.uint32)
 
     def to_bytes(self, about: dict) -> bytes:
         """A file: a JSON header with ``about`` and the sizes of what follows, then each plane and its ranks, compressed."""
